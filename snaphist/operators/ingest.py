@@ -29,13 +29,24 @@ def first_landing_ids(polls: DataFrame) -> DataFrame:
     return polls.groupBy("feed_id", "polled_at").agg(pick).select(F.col("p.poll_id").alias("poll_id"))
 
 
-def flatten_parsed(parsed: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Explode the records of usable parsed polls into flat history attributes."""
+def flatten_parsed(parsed: DataFrame, extra: list[str] | None = None, keep_unusable: bool = False) -> DataFrame:
+    """Explode the records of usable parsed polls into flat history attributes.
+
+    With ``keep_unusable`` every poll row is kept: an unusable poll gives one
+    row with null ``src_ord`` and null attributes, so one pass yields both the
+    verdict of every poll and the records of the usable ones.
+    """
     extra = extra or []
     r = F.col("r")
-    exploded = parsed.filter(F.col("usable")).select(
-        "feed_id", "polled_at", *extra, F.posexplode("records").alias("src_ord", "r")
-    )
+    if keep_unusable:
+        exploded = parsed.select(
+            "feed_id", "polled_at", *extra,
+            F.posexplode_outer(F.when(F.col("usable"), F.col("records"))).alias("src_ord", "r"),
+        )
+    else:
+        exploded = parsed.filter(F.col("usable")).select(
+            "feed_id", "polled_at", *extra, F.posexplode("records").alias("src_ord", "r")
+        )
     cols = {
         "started_at": parse_timestamp(r["fecha_registro_hora"])[0],
         "latitude": parse_coordinate(r["latitud_inicio_seccion"])[0],
