@@ -96,3 +96,36 @@ def replay_history(records: DataFrame, polls: DataFrame | None = None) -> DataFr
 
     empty = spark.createDataFrame([], HISTORY_SCHEMA)
     return apply_polls(empty, records, polls)
+
+
+def replay_by_merges(records: DataFrame, scratch: str, checkpoint_every: int = 8) -> DataFrame:
+    """The history built by folding :func:`merge_snapshot` over usable polls, one poll per feed per step.
+
+    This is the literal poll-by-poll definition that :func:`replay_history`
+    computes in one job; it costs one merge per poll round, so it serves to
+    check that law rather than for large replays.  The records are written
+    once, partitioned by round (the poll's rank within its feed), so a step
+    reads only its own polls; the growing history is checkpointed every
+    ``checkpoint_every`` steps to keep the plan short.
+    """
+    from snaphist.operators.merge import merge_snapshot
+    from snaphist.operators.sequence import positions
+    from snaphist.schema import HISTORY_SCHEMA
+
+    spark = records.sparkSession
+    polls = records.select("feed_id", "polled_at").distinct()
+    month = F.trunc(F.col("polled_at").cast("date"), "month")
+    rounds = positions(polls, ["feed_id"], month, [F.col("polled_at")], "_round")
+    staged_path = f"{scratch.rstrip('/')}/records_by_round"
+    records.join(rounds, ["feed_id", "polled_at"]).write.partitionBy("_round").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    last = rounds.agg(F.max("_round")).first()[0] or 0
+    history = spark.createDataFrame([], HISTORY_SCHEMA)
+    for r in range(1, last + 1):
+        snap = staged.filter(F.col("_round") == r).withColumns(
+            {"observed_at": F.col("polled_at"), "ended_at": F.lit(None).cast("timestamp_ntz")}
+        )
+        history = merge_snapshot(history, snap)
+        if r % checkpoint_every == 0:
+            history = history.checkpoint(eager=True)
+    return history

@@ -446,3 +446,44 @@ def write_locations(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
+
+
+# -- streaming -----------------------------------------------------------------
+
+def _run_stream(spark: SparkSession, folder: str, name: str) -> str:
+    """Drain the landed polls of ``folder`` through the streaming ingest; returns its output folder."""
+    from snaphist.streaming.archive_stream import archive_stream as _archive_stream
+
+    root = work_dir(spark, name)
+    # A file source watches a folder; the glob picks the poll table's file(s) in it.
+    base = folder.rstrip("/")
+    source = (
+        spark.readStream.schema(table(spark, folder, "polls").schema)
+        .option("basePath", base)
+        .parquet(f"{base}/polls.parque[t]")
+    )
+    query = _archive_stream(source, archive_history(spark, folder), root, f"{root}/_checkpoint")
+    query.awaitTermination()
+    return root
+
+
+def archive_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from snaphist.streaming.archive_stream import latest_history
+
+    root = _run_stream(spark, folder, "stream")
+    return latest_history(spark, root, archive_history(spark, folder))
+
+
+def streaming_open_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from snaphist.streaming.archive_stream import latest_open_counts
+
+    root = _run_stream(spark, folder, "stream-counts")
+    return latest_open_counts(spark, root)
+
+
+def replay_by_merges(spark: SparkSession, folder: str) -> DataFrame:
+    from snaphist.operators.replay import replay_by_merges as _replay_by_merges
+    from snaphist.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    return _replay_by_merges(_flatten_records(table(spark, folder, "polls")), work_dir(spark, "fold"))
