@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from snaphist.functions.text import _col
 from snaphist.schema import LOCAL_OFFSET
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _offset_micros(offset: str) -> int:
@@ -25,13 +28,13 @@ def _offset_micros(offset: str) -> int:
 
 def wall_clock_micros(c: Column | str) -> Column:
     """Microseconds from 1970-01-01 00:00:00 to a zone-less time."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH, _col(c))
+    return F.timestamp_diff("MICROSECOND", _epoch(), _col(c))
 
 
 def to_wall_clock(instant: Column | str, offset: str = LOCAL_OFFSET) -> Column:
     """Convert an instant (``TIMESTAMP``) to the zone-less wall-clock time at ``offset``."""
     micros = F.unix_micros(_col(instant)) + F.lit(_offset_micros(offset))
-    return F.timestamp_add("MICROSECOND", micros, _EPOCH)
+    return F.timestamp_add("MICROSECOND", micros, _epoch())
 
 
 def localize(c: Column | str, offset: str = LOCAL_OFFSET) -> Column:

@@ -29,8 +29,11 @@ from snaphist.operators.keys import KEY, with_key
 from snaphist.operators.sequence import min_after
 from snaphist.schema import ATTRIBUTE_COLUMNS, HISTORY_COLUMNS
 
-# Listing time given to rows already open in the history: before every poll.
-_BEFORE_ALL_POLLS = F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _before_all_polls():
+    """Listing time given to rows already open in the history: before every poll."""
+    return F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def poll_sequence(polls: DataFrame) -> DataFrame:
@@ -63,7 +66,7 @@ def apply_polls(history: DataFrame, records: DataFrame, polls: DataFrame | None
     hist = with_key(history)
     h_open = hist.filter(F.col("ended_at").isNull()).join(first_poll, "feed_id", "left")
     listings = listed.select(KEY, "polled_at", "next_polled_at").unionByName(
-        h_open.select(KEY, _BEFORE_ALL_POLLS.alias("polled_at"), F.col("_first_poll").alias("next_polled_at"))
+        h_open.select(KEY, _before_all_polls().alias("polled_at"), F.col("_first_poll").alias("next_polled_at"))
     )
 
     # A listing ends a run when its key is missing from the next usable poll.

@@ -32,17 +32,19 @@ def positions(
 ) -> DataFrame:
     """Add 1-based positions per group in ``order_cols`` order.
 
-    ``bucket`` must not decrease along the order (nulls sort last), e.g. the
-    date of the leading timestamp.  Rows are numbered inside each
+    ``bucket`` must not decrease along the order, with null buckets holding
+    the rows that sort last, e.g. the date of a leading timestamp sorted
+    nulls last.  Rows are numbered inside each
     (group, bucket); each bucket's offset is the running count of earlier
     buckets, computed over one row per bucket.
     """
     b = "_bucket"
-    with_b = df.withColumn(b, bucket)
+    # A struct led by the null flag: null buckets sort last and still join to their offset.
+    with_b = df.withColumn(b, F.struct(bucket.isNull().alias("null"), bucket.alias("value")))
     inner = Window.partitionBy(*group_cols, b).orderBy(*order_cols)
     numbered = with_b.withColumn("_rn", F.row_number().over(inner))
     counts = with_b.groupBy(*group_cols, b).agg(F.count(F.lit(1)).alias("_n"))
-    outer = Window.partitionBy(*group_cols).orderBy(F.col(b).asc_nulls_last()).rowsBetween(
+    outer = Window.partitionBy(*group_cols).orderBy(F.col(b)).rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(outer), F.lit(0))).drop("_n")
