@@ -44,8 +44,11 @@ def flatten_parsed(parsed: DataFrame, extra: list[str] | None = None, keep_unusa
             F.posexplode_outer(F.when(F.col("usable"), F.col("records"))).alias("src_ord", "r"),
         )
     else:
-        exploded = parsed.filter(F.col("usable")).select(
-            "feed_id", "polled_at", *extra, F.posexplode("records").alias("src_ord", "r")
+        # No filter on ``usable``: the optimizer would push it, and with it the
+        # parse, below a repartition that spreads the bodies over the cores.
+        exploded = parsed.select(
+            "feed_id", "polled_at", *extra,
+            F.posexplode(F.when(F.col("usable"), F.col("records"))).alias("src_ord", "r"),
         )
     cols = {
         "started_at": parse_timestamp(r["fecha_registro_hora"])[0],
@@ -71,9 +74,11 @@ def flatten_records(polls: DataFrame) -> DataFrame:
 
     Repeated records are kept; ``src_ord`` is the record's array position.
     """
-    chosen = polls.join(first_landing_ids(polls), "poll_id", "left_semi")
-    parsed = parse_bodies(chosen, keep=["feed_id", "polled_at", "http_status"])
-    return flatten_parsed(parsed)
+    # Parse where the bodies are read, then drop redelivered copies: joining the
+    # raw bodies first would shuffle them and parse them in fewer, larger tasks.
+    parsed = parse_bodies(polls, keep=["poll_id", "feed_id", "polled_at", "http_status"])
+    flat = flatten_parsed(parsed, extra=["poll_id"])
+    return flat.join(first_landing_ids(polls), "poll_id", "left_semi").drop("poll_id")
 
 
 def stamp(records: DataFrame) -> DataFrame:

@@ -75,13 +75,25 @@ class IngestResult:
     history_path: str
 
 
+def landed_verdicts(landed: DataFrame) -> DataFrame:
+    """One verdict row per landed file, read from the landed table."""
+    return landed.filter(F.col("src_ord").isNull() | (F.col("src_ord") == 0)).select(
+        "poll_id", "feed_id", "polled_at", "landed_at", "usable", "reason", "n_records"
+    )
+
+
+def usable_records(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(records, polls): flat records and (feed_id, polled_at) of the first landing of every usable poll."""
+    chosen = first_landings(landed_verdicts(landed))
+    usable = chosen.filter(F.col("usable"))
+    records = landed.filter(F.col("usable")).join(usable.select("poll_id"), "poll_id", "left_semi")
+    return records, usable.select("feed_id", "polled_at")
+
+
 def ingest_landed(history: DataFrame, landed: DataFrame, out_dir: str) -> IngestResult:
     """Apply every usable poll of ``landed`` (first landing of each) to ``history`` and write the result."""
     spark = landed.sparkSession
-    verdicts = landed.filter(F.col("src_ord").isNull() | (F.col("src_ord") == 0)).select(
-        "poll_id", "feed_id", "polled_at", "landed_at", "usable", "reason", "n_records"
-    )
-    chosen = first_landings(verdicts)
+    chosen = first_landings(landed_verdicts(landed))
     rejected = chosen.filter(~F.col("usable")).select("feed_id", "polled_at", "poll_id", "reason")
     write_version(rejected, f"{out_dir}/rejected_polls")
     usable = chosen.filter(F.col("usable"))

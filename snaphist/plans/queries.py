@@ -55,7 +55,19 @@ LONG_RUNNING_HOURS = 168.0
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    if name == "polls":
+        return polls_src.read_polls(spark, path)
+    return spark.read.parquet(path)
+
+
+def landed_records(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Usable records and polls, from one checkpointed parse of every poll body.
+
+    Used where the records feed several branches of a plan, so that the
+    bodies are parsed once rather than once per branch.
+    """
+    return jobs.usable_records(jobs.land_polls(table(spark, folder, "polls")))
 
 
 # -- sources -------------------------------------------------------------------
@@ -115,7 +127,10 @@ def decode_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_live_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed, the stamped rows of its first usable poll at or after FIRST_LIVE_POLL_FROM."""
-    snaps = stamp_snapshot(spark, folder)
+    from snaphist.operators.ingest import stamp
+
+    cutoff_polls = table(spark, folder, "polls").filter(F.col("polled_at") >= F.lit(FIRST_LIVE_POLL_FROM).cast("timestamp_ntz"))
+    snaps = stamp(jobs.usable_records(jobs.land_polls(cutoff_polls))[0])
     cutoff = F.lit(FIRST_LIVE_POLL_FROM).cast("timestamp_ntz")
     first = snaps.filter(F.col("polled_at") >= cutoff).groupBy("feed_id").agg(F.min("polled_at").alias("polled_at"))
     return snaps.join(first, ["feed_id", "polled_at"], "left_semi")
@@ -168,7 +183,8 @@ def shuffle_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replay_history(spark: SparkSession, folder: str) -> DataFrame:
-    return _replay_history(_flatten_records(table(spark, folder, "polls")))
+    records, polls = landed_records(spark, folder)
+    return _replay_history(records, polls)
 
 
 def ingest_polls(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,10 +195,17 @@ def ingest_polls(spark: SparkSession, folder: str) -> DataFrame:
 
 def live_history(spark: SparkSession, folder: str) -> DataFrame:
     """The history after all live polls, computed in the plan (not written)."""
-    polls = table(spark, folder, "polls")
     from snaphist.operators.replay import apply_polls
 
-    return apply_polls(archive_history(spark, folder), _flatten_records(polls))
+    records, polls = landed_records(spark, folder)
+    return apply_polls(archive_history(spark, folder), records, polls)
+
+
+def live_history_and_records(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    from snaphist.operators.replay import apply_polls
+
+    records, polls = landed_records(spark, folder)
+    return apply_polls(archive_history(spark, folder), records, polls), records
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -374,13 +397,13 @@ def poll_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def discarded_changes(spark: SparkSession, folder: str) -> DataFrame:
-    polls = table(spark, folder, "polls")
-    return audit.discarded_changes(live_history(spark, folder), _flatten_records(polls))
+    history, records = live_history_and_records(spark, folder)
+    return audit.discarded_changes(history, records)
 
 
 def reappeared_keys(spark: SparkSession, folder: str) -> DataFrame:
-    polls = table(spark, folder, "polls")
-    return audit.reappeared_keys(live_history(spark, folder), _flatten_records(polls))
+    history, records = live_history_and_records(spark, folder)
+    return audit.reappeared_keys(history, records)
 
 
 def long_running_incidents(spark: SparkSession, folder: str) -> DataFrame:
@@ -486,4 +509,5 @@ def replay_by_merges(spark: SparkSession, folder: str) -> DataFrame:
     from snaphist.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(spark)
-    return _replay_by_merges(_flatten_records(table(spark, folder, "polls")), work_dir(spark, "fold"))
+    records, _ = landed_records(spark, folder)
+    return _replay_by_merges(records, work_dir(spark, "fold"))

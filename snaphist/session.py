@@ -7,7 +7,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "snaphist") -> SparkSession:
+def build_session(
+    master: str | None = None,
+    shuffle_partitions: int | None = None,
+    app: str = "snaphist",
+    driver_memory: str | None = None,
+) -> SparkSession:
     """A session with adaptive execution on and the UI off.
 
     Adaptive query execution re-plans joins from runtime sizes (a side that
@@ -26,6 +31,9 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if driver_memory:
+        # Only takes effect when this call starts the JVM (local mode: the whole heap).
+        b = b.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return b.getOrCreate()

@@ -38,8 +38,22 @@ SNAPSHOT_LEAVES = [
 
 
 def read_polls(spark: SparkSession, path: str) -> DataFrame:
-    """Read the landed-poll table (one row per landed file)."""
-    return spark.read.parquet(path)
+    """Read the landed-poll table (one row per landed file), spread for parsing."""
+    return spread_for_parsing(spark.read.parquet(path))
+
+
+def spread_for_parsing(polls: DataFrame) -> DataFrame:
+    """Spread poll rows over every core when the scan yields fewer partitions than that.
+
+    Parsing bodies is the costly step of ingest.  A large table split into
+    many files or row groups already scans in parallel and is left alone; a
+    table stored as one large row group would otherwise be parsed by a
+    single task.
+    """
+    cores = polls.sparkSession.sparkContext.defaultParallelism
+    if polls.rdd.getNumPartitions() < cores:
+        return polls.repartition(cores)
+    return polls
 
 
 def read_landed_files(spark: SparkSession, path: str, feed_id: int) -> DataFrame:
