@@ -33,7 +33,6 @@ from snaphist.operators.ingest import flatten_records as _flatten_records
 from snaphist.operators.ingest import stamp_snapshot as _stamp_snapshot
 from snaphist.operators.replay import replay_history as _replay_history
 from snaphist.plans import jobs
-
 from snaphist.session import work_dir
 from snaphist.sources import archive as archive_src
 from snaphist.sources import pages as pages_src

@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
 from snaphist.functions.parse import parse_coordinate, parse_decimal, parse_timestamp, round_half_even
 from snaphist.functions.text import blank_to_null
 from snaphist.operators.keys import key_struct
