@@ -395,6 +395,10 @@ def poll_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return audit.poll_gaps(table(spark, folder, "polls"), poll_landings(spark, folder))
 
 
+def feed_health(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.feed_health(table(spark, folder, "polls"), poll_landings(spark, folder))
+
+
 def discarded_changes(spark: SparkSession, folder: str) -> DataFrame:
     history, records = live_history_and_records(spark, folder)
     return audit.discarded_changes(history, records)
