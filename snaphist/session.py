@@ -39,23 +39,25 @@ def build_session(
     return b.getOrCreate()
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's outputs inside the cluster's shared checkpoint folder.
+def shared_dir(spark: SparkSession) -> str:
+    """The folder for intermediate data that every machine of the cluster can read.
 
-    The folder is ``spark.checkpoint.dir`` (set by the deployment); a run never
-    writes to a machine-local temporary folder.
+    That is ``spark.checkpoint.dir`` where the deployment sets it, else a folder
+    inside the warehouse.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return f"{base.rstrip('/')}/snaphist-{name}-{uuid.uuid4().hex[:12]}"
+    return (
+        spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
+    )
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's outputs inside the cluster's shared folder."""
+    return f"{shared_dir(spark).rstrip('/')}/snaphist-{name}-{uuid.uuid4().hex[:12]}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` use ``spark.checkpoint.dir`` when the context has no folder yet."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        conf = spark.conf.get("spark.checkpoint.dir", None)
-        if not conf:
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        sc.setCheckpointDir(conf)
+    """Make ``DataFrame.checkpoint`` use the shared folder when the context has no folder yet."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
