@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from snaphist.llm.decontamination import contaminated
 from snaphist.llm.line_dedup import remove_repeated_chunks
+from snaphist.llm.packing import pack_documents
 from snaphist.llm.quality import judge_quality
+from snaphist.llm.similarity_join import near_duplicates
 from snaphist.llm.tables import read_table
 from snaphist.llm.url_filter import JUNK_RULES, SITE_RULES, judge_urls
 from snaphist.llm.warc import payload_index, read_archives, write_archives
@@ -32,3 +37,18 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Remove runs of lines that an earlier document has as well."""
     return remove_repeated_chunks(read_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of at most 4096 tokens."""
+    return pack_documents(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Find benchmark items in documents, exact or nearly so."""
+    return contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose five-word shingles are alike to at least 0.8."""
+    return near_duplicates(read_table(spark, folder, "documents"))
