@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from snaphist.llm.decontamination import contaminated
+from snaphist.llm.language_id import identify_languages
 from snaphist.llm.line_dedup import remove_repeated_chunks
 from snaphist.llm.packing import pack_documents
+from snaphist.llm.personal_data import find_personal_data
 from snaphist.llm.quality import judge_quality
 from snaphist.llm.similarity_join import near_duplicates
 from snaphist.llm.tables import read_table
@@ -52,3 +54,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose five-word shingles are alike to at least 0.8."""
     return near_duplicates(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the language of every document."""
+    return identify_languages(read_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Find addresses, card and phone numbers and credentials in every document."""
+    return find_personal_data(read_table(spark, folder, "documents"))
