@@ -12,6 +12,7 @@ from snaphist.llm.line_dedup import remove_repeated_chunks
 from snaphist.llm.packing import pack_documents
 from snaphist.llm.personal_data import find_personal_data
 from snaphist.llm.quality import judge_quality
+from snaphist.llm.repeated_text import remove_repeated_text
 from snaphist.llm.similarity_join import near_duplicates
 from snaphist.llm.tables import read_table
 from snaphist.llm.url_filter import JUNK_RULES, SITE_RULES, judge_urls
@@ -64,3 +65,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Find addresses, card and phone numbers and credentials in every document."""
     return find_personal_data(read_table(spark, folder, "documents"))
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove all text that stands in an earlier document in runs of at least 100 bytes."""
+    return remove_repeated_text(read_table(spark, folder, "documents"))

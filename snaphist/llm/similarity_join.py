@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from snaphist.llm.components import components
 from snaphist.llm.tables import stored
-from snaphist.llm.words import mix, shingles_of, text_blocks, words_of
+from snaphist.llm.words import key_groups, mix, shingles_of, text_blocks, words_of
 
 #: Tokens of a sketch: the minima of the shingle hashes in so many ranges.
 TOKENS = 64
@@ -66,21 +66,6 @@ def sketched(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(rows, "doc_id long, digest binary, sketch binary")
 
 
-def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Tables of consecutive rows with one key, from batches sorted by it."""
-    held: list[pa.RecordBatch] = []
-    for b in batches:
-        keys = b[key].to_numpy(zero_copy_only=False)
-        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)] if len(keys) else [0]
-        for s, e in zip(cuts, cuts[1:]):
-            if held and held[-1][key][0].as_py() != keys[s]:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(b.slice(s, e - s))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _sketches(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, TOKENS)
 
@@ -136,7 +121,7 @@ def rough_links(sets: DataFrame, runs: int, fan: int, small: int, max_levels: in
         )
 
     def brute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket in _groups(batches, "path"):
+        for bucket in key_groups(batches, "path"):
             ids, marks = bucket["doc_id"].to_numpy(), _sketches(bucket["sketch"])
             for s in range(0, len(ids), small):
                 for t in range(0, s + 1, small):
@@ -181,7 +166,7 @@ def exact_links(members: DataFrame, width: int, min_similarity: float, block: in
     )
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, "task"):
+        for group in key_groups(batches, "task"):
             ids, copies = group["doc_id"].to_numpy(), group["copies"].to_numpy().astype(np.float64)
             side, same = group["side"].to_numpy(), group["same"][0].as_py()
             sets = [s for at in range(0, len(ids), 64) for s in text_sets(group["text"].slice(at, 64).to_pylist(), width)]

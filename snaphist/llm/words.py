@@ -27,7 +27,8 @@ def _folded() -> np.ndarray:
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def _power(n: int) -> list[np.ndarray]:
+def powers(n: int) -> list[np.ndarray]:
+    """The first ``n`` powers of ``BASE`` and of its inverse."""
     if len(_powers[0]) < n:
         for k, base in enumerate((BASE, UNBASE)):
             steps = np.full(n, base, np.uint64)
@@ -60,7 +61,7 @@ def words_of(texts: list[str]) -> Words:
     letters = folded != 0
     edges = np.flatnonzero(np.diff(letters, prepend=False))
     starts, ends = edges[::2], edges[1::2]
-    up, down = _power(len(codes))
+    up, down = powers(len(codes))
     sums = np.cumsum(folded.astype(np.uint64) * up[: len(codes)], dtype=np.uint64)
     before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
     return Words(mix((sums[ends - 1] - before) * down[starts]), np.searchsorted(starts, np.concatenate([[0], np.cumsum(sizes)])))
@@ -119,3 +120,18 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
                 at, chars, texts = i + 1, 0, []
         if texts:
             yield b.slice(at), texts
+
+
+def key_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Tables of consecutive rows with one key, from batches sorted by it."""
+    held: list[pa.RecordBatch] = []
+    for b in batches:
+        keys = b[key].to_numpy(zero_copy_only=False)
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)] if len(keys) else [0]
+        for s, e in zip(cuts, cuts[1:]):
+            if held and held[-1][key][0].as_py() != keys[s]:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(b.slice(s, e - s))
+    if held:
+        yield pa.Table.from_batches(held)
