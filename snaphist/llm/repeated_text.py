@@ -19,7 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from snaphist.llm.tables import stored
 from snaphist.llm.words import key_groups, mix, powers, text_blocks
 
 SEED_BYTES = 32
@@ -167,34 +169,40 @@ def remove_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text
         for b, texts in text_blocks(batches):
             raw = [t.encode() for t in texts]
             row, at, count, least, own, twice = segments_of(b"".join(raw), np.cumsum([0, *map(len, raw)]), length)
-            order = np.lexsort((at, own, least, row))
-            again = np.zeros(len(row), bool)
-            a, z = order[1:], order[:-1]
-            again[a] = (row[a] == row[z]) & (least[a] == least[z]) & (own[a] == own[z])
             yield pa.RecordBatch.from_arrays(
-                [b["doc_id"].take(pa.array(row)), pa.array(at), pa.array(count), pa.array(least.view(np.int64)), pa.array(own.view(np.int64)), pa.array(again), pa.array(twice.astype(np.int32))],
-                names=["doc_id", "at", "strings", "least", "own", "again", "twice"],
+                [b["doc_id"].take(pa.array(row)), pa.array(at), pa.array(count), pa.array(least.view(np.int64)), pa.array(own.view(np.int64)), pa.array(twice.astype(np.int32))],
+                names=["doc_id", "at", "strings", "least", "own", "twice"],
             )
 
-    found = source.mapInArrow(segments, "doc_id long, at long, strings long, least long, own long, again boolean, twice int")
-    span = lambda: ("doc_id", F.col("at").alias("from"), (F.col("at") + F.col("strings") + (length - 1)).alias("to"))
-    fresh = found.where("not again")
-    firsts = fresh.groupBy("least", "own").agg(
-        F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_doc"), F.min_by("at", "doc_id").alias("at"), F.max("strings").alias("strings"), F.max("twice").alias("twice")
+    found = source.mapInArrow(segments, "doc_id long, at long, strings long, least long, own long, twice int")
+    # Most segments share their smallest hash with none and are done with here. A passage
+    # in very many documents is one of the many segments of each, so no hash gets a large share of the rows.
+    found = found.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("least"))).where("n > 1 or twice = 1").drop("n")
+    found = stored(found, "segments")
+    firsts = found.groupBy("least", "own").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "at", "strings")).alias("first"), F.max("twice").alias("twice")
+    )
+    copies = (
+        found.join(firsts.where("n > 1").select("least", "own", "first"), ["least", "own"])
+        .where("doc_id <> first.doc_id or at <> first.at")
+        .select("doc_id", F.col("at").alias("from"), (F.col("at") + F.col("strings") + (length - 1)).alias("to"))
     )
-    copies = fresh.join(firsts.where("n > 1").select("least", "own", "first_doc"), ["least", "own"]).where("doc_id <> first_doc").select(*span())
 
     # Only different segments with one smallest hash, or one that holds it twice, are compared byte by byte.
     mixed = firsts.groupBy("least").agg(F.count(F.lit(1)).alias("kinds"), F.max("twice").alias("twice")).where("kinds > 1 or twice = 1")
     wanted = (
         firsts.join(mixed.select("least"), "least")
-        .groupBy(F.col("first_doc").alias("doc_id"))
-        .agg(F.collect_list(F.struct("least", "at", "strings")).alias("parts"))
+        .groupBy("first.doc_id")
+        .agg(F.collect_list(F.struct("least", "first.at", "first.strings")).alias("parts"))
     )
+    # The texts are joined by their id twice, here and at the end; Spark shuffles them once.
     bodies = (
-        source.select("doc_id", F.col("text").cast("binary").alias("text")).join(wanted, "doc_id")
+        source.join(wanted, "doc_id")
         .select("doc_id", "text", F.explode("parts").alias("part"))
-        .select(F.col("part.least").alias("least"), "doc_id", F.col("part.at").alias("at"), F.expr(f"substring(text, int(part.at) + 1, int(part.strings) + {length - 1})").alias("body"))
+        .select(
+            F.col("part.least").alias("least"), "doc_id", F.col("part.at").alias("at"),
+            F.expr(f"substring(cast(text as binary), int(part.at) + 1, int(part.strings) + {length - 1})").alias("body"),
+        )
     )
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,7 +230,7 @@ def remove_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text
             )
 
     partly = bodies.repartition(n, "least").sortWithinPartitions("least").mapInArrow(compared, "doc_id long, from long, to long")
-    covered = found.where("again").select(*span()).unionAll(copies).unionAll(partly)
+    covered = copies.unionAll(partly)
     by_doc = covered.groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("covered"))
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
