@@ -23,6 +23,8 @@ from snaphist.llm.words import key_groups, mix, shingles_of, text_blocks, words_
 
 #: Tokens of a sketch: the minima of the shingle hashes in so many ranges.
 TOKENS = 64
+#: Tokens that two sets must share to meet in a bucket at all.
+FIRST_STEPS = 3
 #: Rough similarity above which two sketches are put into one group; a sketch's error is about 0.05.
 ROUGH = 0.6
 #: A set this close to the leader of its bucket has no partner that isn't near the leader as well.
@@ -81,24 +83,26 @@ def _forest(linked: np.ndarray) -> np.ndarray:
         label = new
 
 
-def rough_links(sets: DataFrame, runs: int, fan: int, small: int, max_levels: int) -> DataFrame:
+def rough_links(sets: DataFrame, runs: int, small: int, max_levels: int) -> DataFrame:
     """Links (``a``, ``b``) that connect all sets with a sketch similarity above ``ROUGH``."""
     spark = sets.sparkSession
-    roots = F.explode(F.sequence(F.lit(0), F.lit(runs * fan - 1)))
     token = lambda at: F.substring("sketch", 2 * at + 1, F.lit(2))
-    rows = sets.select(F.lit(0).alias("linked"), "doc_id", "sketch", roots.alias("_at")).select(
-        F.xxhash64("_at", token(F.col("_at"))).alias("path"), "linked", "doc_id", "sketch"
-    )
+    # The first steps of a path are taken at once: sets that share one common passage seldom share them all.
+    paths = sets.select("doc_id", F.explode(F.array(*[
+        F.xxhash64(F.lit(r), *[token(F.lit((FIRST_STEPS * r + k) % TOKENS)) for k in range(FIRST_STEPS)]) for r in range(runs)
+    ])).alias("path"))
+    shared = paths.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("path")
+    rows = paths.join(shared, "path").join(sets, "doc_id").select("path", F.lit(0).alias("linked"), "doc_id", "sketch")
     links, leaves = [], []
     for level in range(max_levels + 1):
         rows = stored(rows, "paths")
         sizes = rows.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.min("linked").alias("done"), F.min(F.struct("doc_id", "sketch")).alias("leader"))
         # Where all are linked to one leader already, nothing is left to find.
         sizes = sizes.where("n > 1 and done = 0")
+        few = sizes if level == max_levels else sizes.where(F.col("n") <= small)
+        leaves.append(rows.join(few.select("path"), "path").select("path", "doc_id", "sketch"))
         if level == max_levels:
-            leaves.append(rows.join(sizes.select("path"), "path").select("path", "doc_id", "sketch"))
             break
-        leaves.append(rows.join(sizes.where(F.col("n") <= small).select("path"), "path").select("path", "doc_id", "sketch"))
         large = stored(sizes.where(F.col("n") > small).select("path", F.col("leader.doc_id").alias("leader"), F.col("leader.sketch").alias("leader_sketch")), "large")
         if large.isEmpty():
             break
@@ -112,7 +116,7 @@ def rough_links(sets: DataFrame, runs: int, fan: int, small: int, max_levels: in
         near = stored(rows.join(large, "path").mapInArrow(compared, "path long, doc_id long, sketch binary, leader long, alike double"), "near")
         links.append(near.where((F.col("alike") >= ROUGH) & (F.col("doc_id") != F.col("leader"))).select(F.col("leader").alias("a"), F.col("doc_id").alias("b")))
         # Each path picks its own tokens to split by.
-        split = F.explode(F.sequence(F.lit(0), F.lit(fan - 1)))
+        split = F.explode(F.array(F.lit(0), F.lit(1)))
         rows = (
             near.where(F.col("alike") < CLOSE)
             .withColumn("_at", split)
@@ -201,7 +205,7 @@ def near_duplicates(
     width: int = 5,
     min_similarity: float = 0.8,
     recall: float = 0.9999,
-    small: int = 256,
+    small: int = 512,
     block: int = 512,
 ) -> DataFrame:
     """The class of every document and its number of similar documents.
@@ -217,14 +221,13 @@ def near_duplicates(
     that key, which is returned once; rows without a key are left out. An empty table
     gives an empty result.
     """
-    fan = 4
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - min_similarity) / fan)
+    runs = math.ceil(math.log(1 - recall) / math.log(1 - min_similarity**FIRST_STEPS))
     source = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sets = stored(sketched(source, width), "sketches")
     copies = sets.groupBy("digest").agg(F.min("doc_id").alias("holder"), F.count(F.lit(1)).alias("copies"), F.first("sketch").alias("sketch"))
     holders = stored(copies, "holders")
 
-    rough = components(rough_links(holders.select(F.col("holder").alias("doc_id"), "sketch"), runs, fan, small, 6))
+    rough = components(rough_links(holders.select(F.col("holder").alias("doc_id"), "sketch"), runs, small, 6))
     members = rough.join(holders.select(F.col("holder").alias("node"), "copies"), "node").select("root", F.col("node").alias("doc_id"), "copies")
     exact = stored(exact_links(members.join(source, "doc_id").dropDuplicates(["doc_id"]), width, min_similarity, block), "links")
 
