@@ -31,7 +31,7 @@ def base32_sha1(payload: Column) -> Column:
 
 
 def chunked(payload: bytes, size: int) -> bytes:
-    """Frame a payload in chunks of at most ``size`` bytes; a chunk border splits every ``VERSION`` line in it."""
+    """Frame a payload in chunks of about ``size`` bytes; a chunk border splits every ``VERSION`` line in it."""
     out, at, mark = [], 0, VERSION.encode()
     found = payload.find(mark)
     while at < len(payload):
@@ -39,6 +39,8 @@ def chunked(payload: bytes, size: int) -> bytes:
         if 0 <= found < end:
             end = min(end, found + 5)
             found = payload.find(mark, found + 1)
+        while end < len(payload) and payload[end] & 0xC0 == 0x80:
+            end += 1  # whole characters, as archives are text
         out += [b"%x\r\n" % (end - at), payload[at:end], b"\r\n"]
         at = end
     return b"".join([*out, b"0\r\n\r\n"])
