@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,14 +97,14 @@ def rough_links(sets: DataFrame, runs: int, small: int, max_levels: int) -> Data
     links, leaves = [], []
     for level in range(max_levels + 1):
         rows = stored(rows, "paths")
-        sizes = rows.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.min("linked").alias("done"), F.min(F.struct("doc_id", "sketch")).alias("leader"))
+        sizes = rows.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.min("linked").alias("done"), F.min(F.struct("doc_id", "sketch", "linked")).alias("leader"))
         # Where all are linked to one leader already, nothing is left to find.
         sizes = sizes.where("n > 1 and done = 0")
         few = sizes if level == max_levels else sizes.where(F.col("n") <= small)
-        leaves.append(rows.join(few.select("path"), "path").select("path", "doc_id", "sketch"))
+        leaves.append(rows.join(few.select("path"), "path").select("path", "linked", "doc_id", "sketch"))
         if level == max_levels:
             break
-        large = stored(sizes.where(F.col("n") > small).select("path", F.col("leader.doc_id").alias("leader"), F.col("leader.sketch").alias("leader_sketch")), "large")
+        large = stored(sizes.where(F.col("n") > small).select("path", F.col("leader.doc_id").alias("leader"), F.col("leader.sketch").alias("leader_sketch"), F.col("leader.linked").alias("leader_linked")), "large")
         if large.isEmpty():
             break
 
@@ -111,10 +112,14 @@ def rough_links(sets: DataFrame, runs: int, small: int, max_levels: int) -> Data
             for b in batches:
                 if b.num_rows:
                     alike = (_sketches(b["sketch"]) == _sketches(b["leader_sketch"])).mean(axis=1)
-                    yield pa.RecordBatch.from_arrays([b["path"], b["doc_id"], b["sketch"], b["leader"], pa.array(alike)], names=["path", "doc_id", "sketch", "leader", "alike"])
-
-        near = stored(rows.join(large, "path").mapInArrow(compared, "path long, doc_id long, sketch binary, leader long, alike double"), "near")
-        links.append(near.where((F.col("alike") >= ROUGH) & (F.col("doc_id") != F.col("leader"))).select(F.col("leader").alias("a"), F.col("doc_id").alias("b")))
+                    yield pa.RecordBatch.from_arrays(
+                        [b["path"], b["doc_id"], b["sketch"], b["leader"], pa.array(alike), pc.and_(pc.equal(b["linked"], 1), pc.equal(b["leader_linked"], 1))],
+                        names=["path", "doc_id", "sketch", "leader", "alike", "known"],
+                    )
+
+        near = stored(rows.join(large, "path").mapInArrow(compared, "path long, doc_id long, sketch binary, leader long, alike double, known boolean"), "near")
+        # Two that are linked to the leader of the bucket before need no further link.
+        links.append(near.where(~F.col("known") & (F.col("alike") >= ROUGH) & (F.col("doc_id") != F.col("leader"))).select(F.col("leader").alias("a"), F.col("doc_id").alias("b")))
         # Each path picks its own tokens to split by.
         split = F.explode(F.array(F.lit(0), F.lit(1)))
         rows = (
@@ -126,7 +131,7 @@ def rough_links(sets: DataFrame, runs: int, small: int, max_levels: int) -> Data
 
     def brute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket in key_groups(batches, "path"):
-            ids, marks = bucket["doc_id"].to_numpy(), _sketches(bucket["sketch"])
+            ids, marks, linked = bucket["doc_id"].to_numpy(), _sketches(bucket["sketch"]), bucket["linked"].to_numpy() == 1
             for s in range(0, len(ids), small):
                 for t in range(0, s + 1, small):
                     both = np.unique(np.concatenate([np.arange(t, min(t + small, len(ids))), np.arange(s, min(s + small, len(ids)))]))
@@ -134,7 +139,7 @@ def rough_links(sets: DataFrame, runs: int, small: int, max_levels: int) -> Data
                     for k in range(TOKENS):
                         alike += marks[both, k][:, None] == marks[both, k][None, :]
                     label = _forest(alike >= ROUGH * TOKENS)
-                    far = np.flatnonzero(label != np.arange(len(both)))
+                    far = np.flatnonzero((label != np.arange(len(both))) & ~(linked[both] & linked[both[label]]))
                     if len(far):
                         yield pa.RecordBatch.from_arrays([pa.array(ids[both[label[far]]]), pa.array(ids[both[far]])], names=["a", "b"])
 
