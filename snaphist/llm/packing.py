@@ -115,36 +115,45 @@ def plan_bins(counts: dict[int, int], limits: Limits, choose: str = "dot") -> np
     from that number on.
     """
     cap = np.array(limits, float)
-    groups: dict[tuple[int, int, int], list[tuple[int, int]]] = {}  # residuals -> runs of (first bin, bins)
+    rest = np.full((64, 3), -1.0)  # residuals of each group of bins; -1 where a group is empty
+    runs: list[list[tuple[int, int]]] = []  # and its bins as (first bin, bins)
+    known: dict[tuple[int, ...], int] = {}
     plan, bins = [], 0
+
+    def add(state: tuple[int, ...], first: int, n: int) -> None:
+        nonlocal rest
+        k = known.setdefault(state, len(runs))
+        if k == len(runs):
+            runs.append([])
+            if k == len(rest):
+                rest = np.concatenate([rest, np.full_like(rest, -1)])
+        rest[k] = state
+        runs[k].append((first, n))
+
     for length in sorted(counts, reverse=True):
         item = (length, 1, length * length)
         if any(x > c for x, c in zip(item, limits)):
             raise ValueError(f"a piece of {length} tokens exceeds the capacities of a sequence")
-        left, rank = counts[length], 0
-        share = np.array(item) / cap
+        left, rank, share = counts[length], 0, np.array(item) / cap
         while left:
-            open_ = np.array(list(groups), float).reshape(-1, 3)
-            fits = np.flatnonzero((open_ >= item).all(axis=1)) if len(open_) else []
+            fits = np.flatnonzero((rest >= item).all(axis=1))
             if len(fits):
-                rest = open_[fits] / cap
-                each = rest * share if choose == "dot" else (rest - share) ** 2
-                score = each @ WEIGHTS
-                state = tuple(int(x) for x in open_[fits[np.argmin(score)]])
-                first, n = groups[state].pop()
-                if not groups[state]:
-                    del groups[state]
+                room = rest[fits] / cap
+                k = fits[np.argmin((room * share if choose == "dot" else (room - share) ** 2) @ WEIGHTS)]
+                state = tuple(int(x) for x in rest[k])
+                first, n = runs[k].pop()
                 used = min(n, left)
                 if used < n:
-                    groups.setdefault(state, []).append((first + used, n - used))
+                    runs[k].append((first + used, n - used))
+                elif not runs[k]:
+                    rest[k] = -1
             else:
                 # As many new bins as the remaining pieces fill when each takes all that fit.
                 state, first = tuple(limits), bins
                 used = -(-left // min(c // x for c, x in zip(limits, item)))
                 bins += used
             plan.append((length, rank, first, limits.tokens - state[0]))
-            after = tuple(s - x for s, x in zip(state, item))
-            groups.setdefault(after, []).append((first, used))
+            add(tuple(s - x for s, x in zip(state, item)), first, used)
             left, rank = left - used, rank + used
     return np.array(plan, np.int64).reshape(-1, 4)
 
