@@ -96,10 +96,9 @@ def stamp_snapshot(polls: DataFrame) -> DataFrame:
 def decode_codes(snapshots: DataFrame, codes: DataFrame) -> DataFrame:
     """Replace status codes with their labels; records with a null or unknown code are dropped.
 
-    The lookup is a fixed code list (a handful of rows), so it is broadcast and
-    the snapshot rows are never shuffled.
+    The lookup is a short code list, which Spark broadcasts by its size.
     """
     lookup = codes.select(F.col("code"), F.col("label"))
-    return snapshots.join(F.broadcast(lookup), snapshots["estado_code"] == lookup["code"], "inner").select(
+    return snapshots.join(lookup, snapshots["estado_code"] == lookup["code"], "inner").select(
         "poll_id", "src_ord", "code", "label"
     )

@@ -19,7 +19,12 @@ KEY = "_k"
 
 
 def _scaled(c: str) -> Column:
-    return F.rint(F.col(c) * F.lit(float(10**COORDINATE_SCALE))).cast("bigint")
+    return F.rint(F.col(c) * F.lit(float(10**COORDINATE_SCALE))).try_cast("bigint")
+
+
+def _beyond(c: str) -> Column:
+    """The text of a coordinate too large for a scaled integer, so that such values stay apart."""
+    return F.when(_scaled(c).isNull(), F.col(c).cast("string"))
 
 
 def key_struct(
@@ -31,6 +36,7 @@ def key_struct(
         F.col(start).alias("started_at"),
         _scaled(lat).alias("lat"),
         _scaled(lon).alias("lon"),
+        F.struct(_beyond(lat).alias("lat"), _beyond(lon).alias("lon")).alias("beyond"),
     )
 
 

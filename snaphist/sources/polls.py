@@ -80,6 +80,10 @@ def read_landed_files(spark: SparkSession, path: str, feed_id: int) -> DataFrame
     )
 
 
+#: A field with a number, which is read as its text: as a number, 0.0001 would come back as 1.0E-4.
+NUMBER_FIELD = r'("[A-Za-z_]+"\s*:\s*)(-?[0-9][0-9.eE+-]*)(?=\s*[,}])'
+
+
 def _record_ok(r: Column) -> Column:
     """True when one parsed record may enter the history."""
     ok = r.isNotNull() & r["estado"]["codigo_estado"].isNotNull() & r["estado"]["descripcion_estado"].isNotNull()
@@ -91,6 +95,12 @@ def _record_ok(r: Column) -> Column:
     return ok
 
 
+def array_length(body: Column) -> Column:
+    """Elements of a body that is one JSON array and nothing else; null for any other."""
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.when(alone, F.json_array_length(body))
+
+
 def parse_bodies(polls: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Parse every body once and judge the poll.
 
@@ -99,8 +109,8 @@ def parse_bodies(polls: DataFrame, keep: list[str] | None = None) -> DataFrame:
     ``usable`` and ``reason`` (the first failed test, null when usable).
     """
     keep = keep if keep is not None else [c for c in polls.columns if c != "body"]
-    body = F.col("body")
-    n = F.json_array_length(body)
+    n = array_length(F.col("body"))
+    body = F.regexp_replace("body", NUMBER_FIELD, '$1"$2"')
     whole = F.from_json(body, T.ArrayType(RECORD_SCHEMA))
     # from_json nulls the whole array when one element is not an object; only
     # then fall back to reading element by element (coalesce short-circuits).
@@ -148,7 +158,7 @@ def read_snapshots(polls: DataFrame) -> DataFrame:
 def snapshot_sizes(polls: DataFrame) -> DataFrame:
     """Records per landed poll: array length, 0 for '[]', null for anything that is not an array."""
     return polls.select(
-        "poll_id", "feed_id", "polled_at", F.json_array_length("body").cast("int").alias("n_records")
+        "poll_id", "feed_id", "polled_at", array_length(F.col("body")).cast("int").alias("n_records")
     )
 
 

@@ -50,19 +50,23 @@ def latest_version(spark: SparkSession, base: str) -> str | None:
 
 
 def write_text_lines(lines: DataFrame, header: str, order: list[Column], path: str) -> None:
-    """Write a header line, then the ``line`` column in ``order``, as text part files.
+    """Write the ``line`` column in ``order`` as text part files that each start with the header line.
 
-    A global sort keeps the order across part files (part-00000 first); the
-    header sorts before every data line.
+    A global sort keeps the order across part files (part-00000 first).  With the
+    header in every part file, CSV readers can take them one by one.
     """
     spark = lines.sparkSession
-    head = spark.createDataFrame([(header,)], "line string").select(F.lit(0).alias("_h"), "line")
+    head = spark.range(1).select(F.lit(0).alias("_h"), F.lit(None).cast("string").alias("line"))
     keys = [f"_o{i}" for i in range(len(order))]
     body = lines.select(F.lit(1).alias("_h"), "line", *[o.alias(k) for o, k in zip(order, keys)])
     for k in keys:
         head = head.withColumn(k, F.lit(None).cast(dict(body.dtypes)[k]))
     allrows = head.unionByName(body).orderBy("_h", *[F.col(k).asc_nulls_last() for k in keys])
-    allrows.select("line").write.mode("errorifexists").text(path)
+    # The low 33 bits of the id number the rows of a partition, which becomes one file.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    allrows.select(F.when(first, F.concat_ws("\n", F.lit(header), "line")).otherwise(F.col("line")).alias("line")).write.mode(
+        "errorifexists"
+    ).text(path)
 
 
 def history_csv_lines(history: DataFrame, with_feed: bool = True) -> DataFrame:
@@ -123,22 +127,25 @@ def _json_string(c: Column) -> Column:
     return F.concat(F.lit('"'), escaped, F.lit('"'))
 
 
+def _largest_first() -> Column:
+    return F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("neg"), F.col("class"), F.col("n"))))
+
+
 def open_counts_json(counts: DataFrame) -> DataFrame:
     """One JSON object per feed, class -> count, largest count first, ties by class name.
 
     Each feed has a handful of classes, so the per-feed list is small.
     """
-    entries = F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("neg"), F.col("class"), F.col("n"))))
-    pairs = F.transform(entries, lambda e: F.concat(_json_string(e["class"]), F.lit(": "), e["n"].cast("string")))
+    pairs = F.transform(_largest_first(), lambda e: F.concat(_json_string(e["class"]), F.lit(": "), e["n"].cast("string")))
     return counts.groupBy("feed_id").agg(F.concat(F.lit("{"), F.array_join(pairs, ", "), F.lit("}")).alias("json"))
 
 
 def write_open_counts(counts: DataFrame, base: str) -> tuple[str, DataFrame]:
-    """Write one JSON text per feed (JSON Lines with the feed id); returns (folder, rows)."""
+    """Write one JSON object per feed, with its id and its counts by class; returns (folder, rows)."""
     path = new_version(base)
-    rows = open_counts_json(counts)
-    rows.select("feed_id", "json").orderBy("feed_id").write.mode("errorifexists").json(path)
-    return path, rows
+    by_class = F.map_from_entries(F.transform(_largest_first(), lambda e: F.struct(e["class"], e["n"])))
+    counts.groupBy("feed_id").agg(by_class.alias("open")).orderBy("feed_id").write.mode("errorifexists").json(path)
+    return path, open_counts_json(counts)
 
 
 def timeline_json(timeline: DataFrame) -> DataFrame:
@@ -151,9 +158,8 @@ def timeline_json(timeline: DataFrame) -> DataFrame:
 def write_timeline(timeline: DataFrame, base: str) -> tuple[str, DataFrame]:
     """Write the timeline as JSON Lines in time order per feed; returns (folder, rows)."""
     path = new_version(base)
-    rows = timeline_json(timeline)
-    rows.orderBy("feed_id", "time").write.mode("errorifexists").json(path)
-    return path, rows
+    timeline.select("feed_id", "time", "open").orderBy("feed_id", "time").write.mode("errorifexists").json(path)
+    return path, timeline_json(timeline)
 
 
 def locations_lines(locs: DataFrame) -> DataFrame:

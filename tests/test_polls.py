@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 from snaphist.operators.ingest import flatten_records
+from snaphist.operators.keys import with_key
 from snaphist.sources.polls import read_snapshots, rejected_polls, snapshot_sizes, usable_polls
 
 # A made-up feed record.
@@ -74,3 +75,25 @@ def test_redelivered_file_counts_once(spark):
     df = spark.createDataFrame(rows, "poll_id bigint, feed_id bigint, polled_at timestamp_ntz, landed_at timestamp_ntz, file_name string, http_status int, body string")
     assert [r["poll_id"] for r in usable_polls(df).collect()] == [1]
     assert flatten_records(df).count() == 1
+
+
+def test_blank_times_are_usable_and_trailing_text_is_not(spark):
+    body = json.dumps([RECORD])
+    bodies = [body, json.dumps([dict(RECORD, fecha_registro_hora=" ")]), json.dumps([dict(RECORD, fecha_registro_hora=None)]), body + " <html>", "[1],[2]"]
+    df = polls(spark, bodies, status=200)
+    assert {r["poll_id"]: r["usable"] for r in usable_polls(df).collect()} == {0: True, 1: True, 2: True, 3: False, 4: False}
+    assert {r["poll_id"]: r["n_records"] for r in snapshot_sizes(df).collect()} == {0: 1, 1: 1, 2: 1, 3: None, 4: None}
+
+
+def test_numbers_keep_their_text(spark):
+    body = json.dumps([RECORD]).replace("-66.2", "-66.20").replace('" -17.100004 "', "0.0001")
+    df = polls(spark, [body])
+    row = read_snapshots(df).first()
+    assert (row["latitud"], row["longitud"]) == ("0.0001", "-66.20")
+    assert usable_polls(df).first()["usable"]
+
+
+def test_huge_coordinates_stay_apart(spark):
+    far = [dict(RECORD, latitud_inicio_seccion=x) for x in ("99999999999999999999", "88888888888888888888", "99999999999999999999")]
+    keys = with_key(flatten_records(polls(spark, [json.dumps(far)])))
+    assert keys.select("_k").distinct().count() == 2

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from rows import history, history_row
 from snaphist.sources.archive import conform_types
-from snaphist.sources.sinks import latest_version, read_history_export, write_history_csv
+from snaphist.sources.sinks import latest_version, read_history_export, write_history_csv, write_locations, write_open_counts, write_timeline
 
 
 def test_history_csv_round_trip(spark, scratch):
@@ -31,3 +31,31 @@ def test_history_csv_round_trip(spark, scratch):
     )
     typed = conform_types(renamed.fillna("")).drop("parsed")
     assert typed.exceptAll(h).count() == 0 and h.exceptAll(typed.select(*h.columns)).count() == 0
+
+
+def test_every_part_file_has_the_header(spark, scratch):
+    rows = [history_row(1, "2024-03-01 10:00:00", f"2024-03-01 08:00:{i:02}", None, -17.1, -66.2, 'a "b",\nc', "s") for i in range(40)]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        path, _ = write_history_csv(history(spark, rows), f"{scratch}/export")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert spark.read.text(path).select(F.input_file_name()).distinct().count() >= 4
+    back = read_history_export(spark, path)
+    assert sorted(r["fecha_reporte"] for r in back.collect()) == [f"2024-03-01 08:00:{i:02}" for i in range(40)]
+    assert {r["estado"] for r in back.collect()} == {'a "b",\nc'}
+
+
+def test_json_exports_hold_real_fields(spark, scratch):
+    timeline = spark.createDataFrame([(1, "2024-03-01T00:00:00-04:00", [2, 5]), (1, "2024-03-01T06:00:00-04:00", [])], "feed_id long, time string, open array<int>")
+    rows = spark.read.json(write_timeline(timeline, f"{scratch}/timeline")[0]).orderBy("time").collect()
+    assert [r["open"] for r in rows] == [[2, 5], []]
+    counts = spark.createDataFrame([(1, "a", 2), (1, "b", 7)], "feed_id long, class string, n long")
+    text = spark.read.text(write_open_counts(counts, f"{scratch}/counts")[0]).first()["value"]
+    assert text == '{"feed_id":1,"open":{"b":7,"a":2}}'
+
+
+def test_locations_are_plain_decimals(spark, scratch):
+    locs = spark.createDataFrame([(1, 1, 0.0005, -66.2), (1, 2, None, -17.0)], "feed_id long, id int, latitude double, longitude double")
+    lines = write_locations(locs, f"{scratch}/locations")[1].orderBy("id").collect()
+    assert [r["line"] for r in lines] == ["1,1,0.0005,-66.2", "1,2,,-17.0"]
