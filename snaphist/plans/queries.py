@@ -409,6 +409,25 @@ def reappeared_keys(spark: SparkSession, folder: str) -> DataFrame:
     return audit.reappeared_keys(history, records)
 
 
+def _history_records_polls(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    from snaphist.operators.replay import apply_polls
+
+    records, polls = landed_records(spark, folder)
+    return apply_polls(archive_history(spark, folder), records, polls), records, polls
+
+
+def reopen_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.reopen_candidates(*_history_records_polls(spark, folder))
+
+
+def reopen_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.reopen_rates(*_history_records_polls(spark, folder))
+
+
+def incident_durations_by_section(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.incident_durations_by_section(live_history(spark, folder), LIVE_AS_OF)
+
+
 def long_running_incidents(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.long_running_incidents(live_history(spark, folder), LIVE_AS_OF, LONG_RUNNING_HOURS)
 
