@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from snaphist.llm.tables import stored
 
@@ -16,7 +17,12 @@ def components(edges: DataFrame) -> DataFrame:
     each task before rows move, and each round is stored, so that a node with very many
     neighbours does no harm and a lost executor repeats one round only.
     """
-    both = stored(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "edges")
+    # Each node keeps its link to its smallest neighbour; its others are passed on to that
+    # neighbour, where those of many nodes coincide.
+    low = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    low = low.withColumn("first", F.min("low").over(Window.partitionBy("high")))
+    links = low.select(F.col("first").alias("a"), F.when(F.col("low") == F.col("first"), F.col("high")).otherwise(F.col("low")).alias("b")).distinct()
+    both = stored(links.union(links.select("b", "a")), "edges")
     roots = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("root")), "roots")
     while True:
         around = both.join(roots.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("root").alias("near"))
