@@ -93,18 +93,18 @@ def rough_links(sets: DataFrame, runs: int, small: int, max_levels: int) -> Data
         F.xxhash64(F.lit(r), *[token(F.lit((FIRST_STEPS * r + k) % TOKENS)) for k in range(FIRST_STEPS)]) for r in range(runs)
     ])).alias("path"))
     shared = paths.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("path")
-    rows = paths.join(shared, "path").join(sets, "doc_id").select("path", F.lit(0).alias("linked"), "doc_id", "sketch")
+    rows = paths.join(shared, "path").join(sets, "doc_id").select("path", F.col("doc_id").alias("joined"), "doc_id", "sketch")
     links, leaves = [], []
     for level in range(max_levels + 1):
         rows = stored(rows, "paths")
-        sizes = rows.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.min("linked").alias("done"), F.min(F.struct("doc_id", "sketch", "linked")).alias("leader"))
-        # Where all are linked to one leader already, nothing is left to find.
-        sizes = sizes.where("n > 1 and done = 0")
+        sizes = rows.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.min("joined").alias("low"), F.max("joined").alias("high"), F.min(F.struct("doc_id", "sketch", "joined")).alias("leader"))
+        # Members with one value of ``joined`` are connected by links that are known already.
+        sizes = sizes.where("n > 1 and low < high")
         few = sizes if level == max_levels else sizes.where(F.col("n") <= small)
-        leaves.append(rows.join(few.select("path"), "path").select("path", "linked", "doc_id", "sketch"))
+        leaves.append(rows.join(few.select("path"), "path").select("path", "joined", "doc_id", "sketch"))
         if level == max_levels:
             break
-        large = stored(sizes.where(F.col("n") > small).select("path", F.col("leader.doc_id").alias("leader"), F.col("leader.sketch").alias("leader_sketch"), F.col("leader.linked").alias("leader_linked")), "large")
+        large = stored(sizes.where(F.col("n") > small).select("path", F.col("leader.doc_id").alias("leader"), F.col("leader.sketch").alias("leader_sketch"), F.col("leader.joined").alias("leader_joined")), "large")
         if large.isEmpty():
             break
 
@@ -112,26 +112,32 @@ def rough_links(sets: DataFrame, runs: int, small: int, max_levels: int) -> Data
             for b in batches:
                 if b.num_rows:
                     alike = (_sketches(b["sketch"]) == _sketches(b["leader_sketch"])).mean(axis=1)
+                    joined = pc.if_else(pa.array(alike >= ROUGH), b["leader_joined"], b["joined"])
                     yield pa.RecordBatch.from_arrays(
-                        [b["path"], b["doc_id"], b["sketch"], b["leader"], pa.array(alike), pc.and_(pc.equal(b["linked"], 1), pc.equal(b["leader_linked"], 1))],
-                        names=["path", "doc_id", "sketch", "leader", "alike", "known"],
+                        [b["path"], b["doc_id"], b["sketch"], b["leader"], pa.array(alike), joined, pc.equal(b["joined"], b["leader_joined"])],
+                        names=["path", "doc_id", "sketch", "leader", "alike", "joined", "known"],
                     )
 
-        near = stored(rows.join(large, "path").mapInArrow(compared, "path long, doc_id long, sketch binary, leader long, alike double, known boolean"), "near")
-        # Two that are linked to the leader of the bucket before need no further link.
+        near = stored(rows.join(large, "path").mapInArrow(compared, "path long, doc_id long, sketch binary, leader long, alike double, joined long, known boolean"), "near")
         links.append(near.where(~F.col("known") & (F.col("alike") >= ROUGH) & (F.col("doc_id") != F.col("leader"))).select(F.col("leader").alias("a"), F.col("doc_id").alias("b")))
+        rest = near.where(F.col("alike") < CLOSE)
+        if level == 0:
+            # The members of a large group meet in many buckets under several leaders, whose links connect nearly all of it.
+            roots = components(links.pop())
+            links.append(roots.where("node <> root").select(F.col("root").alias("a"), F.col("node").alias("b")))
+            rest = rest.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("joined", F.coalesce("root", "joined"))
         # Each path picks its own tokens to split by.
         split = F.explode(F.array(F.lit(0), F.lit(1)))
         rows = (
-            near.where(F.col("alike") < CLOSE)
+            rest
             .withColumn("_at", split)
             .withColumn("_at", F.pmod(F.xxhash64("path", "_at"), F.lit(TOKENS)).cast("int"))
-            .select(F.xxhash64("path", "_at", token(F.col("_at"))).alias("path"), (F.col("alike") >= ROUGH).cast("int").alias("linked"), "doc_id", "sketch")
+            .select(F.xxhash64("path", "_at", token(F.col("_at"))).alias("path"), "joined", "doc_id", "sketch")
         )
 
     def brute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket in key_groups(batches, "path"):
-            ids, marks, linked = bucket["doc_id"].to_numpy(), _sketches(bucket["sketch"]), bucket["linked"].to_numpy() == 1
+            ids, marks, joined = bucket["doc_id"].to_numpy(), _sketches(bucket["sketch"]), bucket["joined"].to_numpy()
             for s in range(0, len(ids), small):
                 for t in range(0, s + 1, small):
                     both = np.unique(np.concatenate([np.arange(t, min(t + small, len(ids))), np.arange(s, min(s + small, len(ids)))]))
@@ -139,7 +145,7 @@ def rough_links(sets: DataFrame, runs: int, small: int, max_levels: int) -> Data
                     for k in range(TOKENS):
                         alike += marks[both, k][:, None] == marks[both, k][None, :]
                     label = _forest(alike >= ROUGH * TOKENS)
-                    far = np.flatnonzero((label != np.arange(len(both))) & ~(linked[both] & linked[both[label]]))
+                    far = np.flatnonzero((label != np.arange(len(both))) & (joined[both] != joined[both[label]]))
                     if len(far):
                         yield pa.RecordBatch.from_arrays([pa.array(ids[both[label[far]]]), pa.array(ids[both[far]])], names=["a", "b"])
 
