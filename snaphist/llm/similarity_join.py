@@ -97,14 +97,19 @@ def rough_links(sets: DataFrame, runs: int, small: int, max_levels: int) -> Data
     links, leaves = [], []
     for level in range(max_levels + 1):
         rows = stored(rows, "paths")
-        sizes = rows.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.min("joined").alias("low"), F.max("joined").alias("high"), F.min(F.struct("doc_id", "sketch", "joined")).alias("leader"))
-        # Members with one value of ``joined`` are connected by links that are known already.
-        sizes = sizes.where("n > 1 and low < high")
-        few = sizes if level == max_levels else sizes.where(F.col("n") <= small)
+        sizes = (
+            rows.groupBy("path", "joined").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "sketch", "joined")).alias("leader"))
+            .groupBy("path").agg(F.sum("n").alias("n"), F.max("n").alias("most"), F.min("leader").alias("leader"))
+        )
+        # Members with one value of ``joined`` are connected by links that are known already,
+        # so that only the others of a bucket have to be compared with all its members.
+        sizes = sizes.where("n > most")
+        light = F.col("n") * (F.col("n") - F.col("most")) <= small * small
+        few = sizes if level == max_levels else sizes.where(light)
         leaves.append(rows.join(few.select("path"), "path").select("path", "joined", "doc_id", "sketch"))
         if level == max_levels:
             break
-        large = stored(sizes.where(F.col("n") > small).select("path", F.col("leader.doc_id").alias("leader"), F.col("leader.sketch").alias("leader_sketch"), F.col("leader.joined").alias("leader_joined")), "large")
+        large = stored(sizes.where(~light).select("path", F.col("leader.doc_id").alias("leader"), F.col("leader.sketch").alias("leader_sketch"), F.col("leader.joined").alias("leader_joined")), "large")
         if large.isEmpty():
             break
 
@@ -138,8 +143,12 @@ def rough_links(sets: DataFrame, runs: int, small: int, max_levels: int) -> Data
     def brute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket in key_groups(batches, "path"):
             ids, marks, joined = bucket["doc_id"].to_numpy(), _sketches(bucket["sketch"]), bucket["joined"].to_numpy()
-            for s in range(0, len(ids), small):
-                for t in range(0, s + 1, small):
+            _, own, n = np.unique(joined, return_inverse=True, return_counts=True)
+            last = own == n.argmax()
+            order = np.argsort(last, kind="stable")
+            ids, marks, joined = ids[order], marks[order], joined[order]
+            for s in range(0, int((~last).sum()), small):
+                for t in range(s, len(ids), small):
                     both = np.unique(np.concatenate([np.arange(t, min(t + small, len(ids))), np.arange(s, min(s + small, len(ids)))]))
                     alike = np.zeros((len(both), len(both)), np.uint8)
                     for k in range(TOKENS):
