@@ -119,51 +119,38 @@ def step_grid(df: DataFrame, as_of, step: int = SIX_HOURS) -> DataFrame:
     return grid(step_anchor(df, as_of, step))
 
 
-def tick_range(rows: DataFrame, anchor: DataFrame, inclusive: bool) -> DataFrame:
-    """Attach to each row the first and last tick index at which it is active (``lo``, ``hi``).
+def tick_time(number: Column, step: int, offset: int) -> Column:
+    """The time of a tick: ``offset + number * step`` microseconds after the start of 1970."""
+    return F.timestamp_add("MICROSECOND", number * F.lit(step) + F.lit(offset), _ts("1970-01-01 00:00:00"))
 
-    Rows with a null start, or active at no tick, are dropped.  The anchor has
-    one row per feed.
+
+def tick_range(rows: DataFrame, as_of, step: int, offset: int, inclusive: bool) -> DataFrame:
+    """Attach to each row the numbers of the first and last tick at which it is active (``lo``, ``hi``).
+
+    All feeds tick at the same clock times, and no row is active before the first tick
+    of its feed, so that rows are not joined with their feed's grid. Rows with a null
+    start, or active at no tick up to ``as_of``, are dropped.
     """
-    joined = rows.filter(F.col("started_at").isNotNull()).join(anchor, "feed_id", "inner")
-    step = F.col("step")
-    d_start = wall_clock_micros("started_at") - wall_clock_micros("t0")
-    d_end = wall_clock_micros("ended_at") - wall_clock_micros("t0")
+    start, end, until = (wall_clock_micros(c) - F.lit(offset) for c in ("started_at", "ended_at", _ts(as_of)))
     if inclusive:
-        lo = _ceil_div_col(d_start, step)
-        hi = _floor_div_col(d_end, step)
+        lo, hi, last = ceil_div(start, step), floor_div(end, step), floor_div(until, step)
     else:
-        lo = _floor_div_col(d_start, step) + 1
-        hi = _ceil_div_col(d_end, step) - 1
-    hi = F.when(F.col("ended_at").isNull(), F.col("last_idx")).otherwise(F.least(hi, F.col("last_idx")))
-    lo = F.greatest(lo, F.lit(0))
-    return joined.withColumns({"lo": lo, "hi": hi}).filter(F.col("lo") <= F.col("hi"))
-
-
-def _floor_div_col(a: Column, b: Column) -> Column:
-    return ((a - F.pmod(a, b)) / b).cast("bigint")
-
+        lo, hi, last = floor_div(start, step) + 1, ceil_div(end, step) - 1, ceil_div(until, step) - 1
+    hi = F.when(F.col("ended_at").isNull(), last).otherwise(F.least(hi, last))
+    return rows.filter(F.col("started_at").isNotNull()).withColumns({"lo": lo, "hi": hi}).filter(F.col("lo") <= F.col("hi"))
 
-def _ceil_div_col(a: Column, b: Column) -> Column:
-    return -_floor_div_col(-a, b)
 
+def join_ticks(rows: DataFrame, as_of, carry: list[str], step: int = SIX_HOURS) -> DataFrame:
+    """Pair every tick of the step grid with the rows open at it: one row per (feed, tick, row).
 
-def join_ticks(rows: DataFrame, anchor: DataFrame, inclusive: bool, carry: list[str]) -> DataFrame:
-    """Pair every tick with the rows active at it: one row per (feed, tick, row).
-
-    Implemented as an exploded index range per row, never as a range join.
+    Implemented as an exploded range of ticks per row, never as a range join.
     ``carry`` lists row columns to keep (e.g. the id).
     """
-    ranged = tick_range(rows, anchor, inclusive)
-    exploded = ranged.select(
-        "feed_id", "t0", "step", *carry, F.explode(F.sequence(F.col("lo"), F.col("hi"))).alias("idx")
-    )
-    return exploded.select(
-        "feed_id",
-        F.col("idx").cast("int").alias("idx"),
-        F.timestamp_add("MICROSECOND", F.col("idx") * F.col("step"), F.col("t0")).alias("t"),
-        *carry,
-    )
+    if DAY % step:
+        raise ValueError("feeds share their ticks only if the step divides a day")
+    ticks = F.explode(F.sequence("lo", "hi")).alias("_tick")
+    paired = tick_range(rows, as_of, step, 0, inclusive=True).select("feed_id", *carry, ticks)
+    return paired.select("feed_id", tick_time(F.col("_tick"), step, 0).alias("t"), *carry)
 
 
 def assign_ids(df: DataFrame, name: str = "id") -> DataFrame:
@@ -200,17 +187,15 @@ def daily_active_counts(df: DataFrame, as_of, classes: list[str] = CLASSES) -> D
     a running sum over ticks then gives the counts.  The per-(feed, class)
     window holds one row per tick, not per incident.
     """
-    anchor = daily_anchor(df, as_of)
-    ranged = tick_range(classify(df), anchor, inclusive=False)
-    deltas = ranged.select("feed_id", "class", F.col("lo").alias("idx"), F.lit(1).alias("d")).unionByName(
-        ranged.filter(F.col("hi") < F.col("last_idx")).select(
-            "feed_id", "class", (F.col("hi") + 1).alias("idx"), F.lit(-1).alias("d")
-        )
-    )
-    summed = deltas.groupBy("feed_id", "class", F.col("idx").cast("int").alias("idx")).agg(F.sum("d").alias("d"))
-    ticks = grid(anchor).withColumn("class", F.explode(F.array(*[F.lit(c) for c in classes])))
-    w = Window.partitionBy("feed_id", "class").orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
-    counts = ticks.join(summed, ["feed_id", "class", "idx"], "left").withColumn(
+    noon = DAY // 2
+    ranged = tick_range(classify(df), as_of, DAY, noon, inclusive=False)
+    change = lambda tick, d: F.struct(tick.alias("tick"), F.lit(d).alias("d"))
+    changes = F.inline(F.array(change(F.col("lo"), 1), change(F.col("hi") + 1, -1)))
+    summed = ranged.select("feed_id", "class", changes).groupBy("feed_id", "class", "tick").agg(F.sum("d").alias("d"))
+    summed = summed.select("feed_id", "class", tick_time(F.col("tick"), DAY, noon).alias("t"), "d")
+    ticks = daily_grid(df, as_of).withColumn("class", F.explode(F.array(*[F.lit(c) for c in classes])))
+    w = Window.partitionBy("feed_id", "class").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    counts = ticks.join(summed, ["feed_id", "class", "t"], "left").withColumn(
         "n", F.sum(F.coalesce(F.col("d"), F.lit(0))).over(w).cast("bigint")
     )
     return counts.select("feed_id", "t", "class", "n")
@@ -229,11 +214,9 @@ def open_id_timeline(ids: DataFrame, as_of, step: int = SIX_HOURS) -> DataFrame:
     :func:`join_ticks` gives the same content as (tick, id) rows when even
     that should not be gathered.
     """
-    anchor = step_anchor(ids, as_of, step)
-    pairs = join_ticks(ids, anchor, inclusive=True, carry=["id"])
-    lists = pairs.groupBy("feed_id", "idx").agg(F.array_sort(F.collect_list("id")).alias("open"))
-    ticks = grid(anchor)
-    timeline = ticks.join(lists, ["feed_id", "idx"], "left")
+    pairs = join_ticks(ids, as_of, ["id"], step)
+    lists = pairs.groupBy("feed_id", "t").agg(F.array_sort(F.collect_list("id")).alias("open"))
+    timeline = step_grid(ids, as_of, step).join(lists, ["feed_id", "t"], "left")
     return timeline.select(
         "feed_id",
         format_time("t", "iso").alias("time"),

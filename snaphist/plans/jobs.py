@@ -128,9 +128,9 @@ def daily_report_job(history: DataFrame, as_of, out_dir: str) -> DataFrame:
     feed, both from the same ``history`` version.
     """
     daily = pivot_counts(daily_active_counts(history, as_of))
-    write_daily_counts(daily, f"{out_dir}/daily_counts", CLASSES)
+    path, _ = write_daily_counts(daily, f"{out_dir}/daily_counts", CLASSES)
     write_open_counts(open_counts(history), f"{out_dir}/open_counts")
-    return daily
+    return history.sparkSession.read.schema(daily.schema).csv(path, header=True)
 
 
 def map_timeline_job(history: DataFrame, as_of, out_dir: str) -> DataFrame:
@@ -142,9 +142,9 @@ def map_timeline_job(history: DataFrame, as_of, out_dir: str) -> DataFrame:
     ensure_checkpoint_dir(history.sparkSession)
     ids = assign_ids(filter_matching(history)).checkpoint(eager=True)
     timeline = open_id_timeline(ids, as_of)
-    write_timeline(timeline, f"{out_dir}/timeline")
+    path, _ = write_timeline(timeline, f"{out_dir}/timeline")
     write_locations(locations(ids), f"{out_dir}/locations")
-    return timeline
+    return history.sparkSession.read.schema(timeline.schema).json(path)
 
 
 def export_history_csv_job(history: DataFrame, out_dir: str) -> DataFrame:

@@ -258,9 +258,7 @@ def locations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_ticks(spark: SparkSession, folder: str) -> DataFrame:
-    ids = archive_ids(spark, folder)
-    anchor = intervals.step_anchor(ids, ARCHIVE_AS_OF)
-    return intervals.join_ticks(ids, anchor, inclusive=True, carry=["id"]).select("feed_id", "t", "id")
+    return intervals.join_ticks(archive_ids(spark, folder), ARCHIVE_AS_OF, carry=["id"])
 
 
 def open_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ Three ways to read it, matching the three consumers the archive has always had:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaphist.functions.parse import parse_coordinate, parse_decimal, parse_timestamp, round_half_even
@@ -24,13 +24,30 @@ from snaphist.schema import (
     ARCHIVE_DATE_COLUMNS,
     ATTRIBUTE_COLUMNS,
     HISTORY_COLUMNS,
+    LEGACY_CSV_HEADER,
     MISSING_TOKENS,
 )
+from snaphist.sources.sinks import read_history_export
 
 # Tokens the ingest path reads as missing when importing the archive.
 IMPORT_NULL_TOKENS = ["NA", "null"]
 
 
+def read_legacy_csv(spark: SparkSession, path: str, feed_id: int | None = None) -> DataFrame:
+    """Read a legacy CSV file, or an exported history, into the layout of the archive table.
+
+    A legacy file holds one feed, named by ``feed_id``; an export has a column for it.
+    ``row_no`` rises along the lines of each file.
+    """
+    header = dict(LEGACY_CSV_HEADER)
+    feed = F.col("feed_id") if feed_id is None else F.lit(feed_id)
+    return read_history_export(spark, path).select(
+        F.monotonically_increasing_id().alias("row_no"),
+        feed.cast("bigint").alias("feed_id"),
+        *[F.col(header[name]).alias(column) for name, column in ARCHIVE_COLUMN_MAP.items()],
+    )
+
+
 def archive_as_history_names(archive_rows: DataFrame) -> DataFrame:
     """Rename the archive's text columns to history column names (still text)."""
     return archive_rows.select(
@@ -129,5 +146,5 @@ __all__ = [
     "quarantined_archive_rows",
     "read_history_csv",
     "read_history_typed",
+    "read_legacy_csv",
 ]
-

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snaphist.functions.parse import parse_coordinate, parse_timestamp
+from snaphist.functions.timecols import to_wall_clock
 from snaphist.schema import DESCRIPTION_FIELDS, RECORD_SCHEMA
 
 POLL_META = ["poll_id", "feed_id", "polled_at", "landed_at"]
@@ -61,19 +62,21 @@ def read_landed_files(spark: SparkSession, path: str, feed_id: int) -> DataFrame
 
     Each file holds one complete response body.  The poll time comes from the
     file name (it is fixed before the request is sent); the landing time from
-    the file's modification time.
+    the file's modification time, as local wall-clock time. A response delivered
+    twice is two files with an id each, of which the first to land counts.
     """
     raw = spark.read.text(path, wholetext=True).select(
         F.col("value").alias("body"), F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("mtime"),
     )
     stamp = F.regexp_extract("file_name", r"(\d{8}T\d{6})", 1)
     polled = F.to_timestamp_ntz(stamp, F.lit("yyyyMMdd'T'HHmmss"))
     return raw.select(
-        F.xxhash64("file_name", "body").alias("poll_id"),
+        F.xxhash64("file_path", "mtime").alias("poll_id"),
         F.lit(feed_id).cast("bigint").alias("feed_id"),
         polled.alias("polled_at"),
-        F.col("mtime").cast("timestamp_ntz").alias("landed_at"),
+        to_wall_clock("mtime").alias("landed_at"),
         "file_name",
         F.lit(200).alias("http_status"),
         "body",

@@ -1,5 +1,7 @@
 """Physical plans stay on the JVM and avoid quadratic or single-task operators."""
 
+import re
+
 import pytest
 
 from snaphist.plans import queries as q
@@ -25,3 +27,13 @@ def test_plan_has_no_python_or_nested_loops(spark, data_dir, name):
     for op in FORBIDDEN:
         assert op not in text, f"{name} uses {op}"
     assert "SinglePartition" not in text, f"{name} gathers rows in one partition"
+
+
+@pytest.mark.parametrize("name", ["merge_snapshot", "expire_rows", "daily_active_counts", "join_ticks", "open_id_timeline"])
+def test_large_tables_are_not_joined_on_the_feed_alone(spark, data_dir, name):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(getattr(q, name)(spark, str(data_dir / "sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in text and not re.search(r"SortMergeJoin[^\[]*\[feed_id#\d+L?\],", text)

@@ -2,10 +2,11 @@
 
 import datetime as dt
 import json
+import os
 
 from snaphist.operators.ingest import flatten_records
 from snaphist.operators.keys import with_key
-from snaphist.sources.polls import read_snapshots, rejected_polls, snapshot_sizes, usable_polls
+from snaphist.sources.polls import read_landed_files, read_snapshots, rejected_polls, snapshot_sizes, usable_polls
 
 # A made-up feed record.
 RECORD = {
@@ -97,3 +98,17 @@ def test_huge_coordinates_stay_apart(spark):
     far = [dict(RECORD, latitud_inicio_seccion=x) for x in ("99999999999999999999", "88888888888888888888", "99999999999999999999")]
     keys = with_key(flatten_records(polls(spark, [json.dumps(far)])))
     assert keys.select("_k").distinct().count() == 2
+
+
+def test_a_response_landed_twice_counts_once(spark, scratch):
+    for i, folder in enumerate(["first", "again"]):
+        os.makedirs(f"{scratch}/{folder}")
+        path = f"{scratch}/{folder}/20240301T100000.json"
+        with open(path, "w") as f:
+            f.write("[]")
+        os.utime(path, (1_709_301_700 + i, 1_709_301_700 + i))
+    landed = read_landed_files(spark, f"{scratch}/*", 3)
+    rows = sorted(landed.collect(), key=lambda r: r["landed_at"])
+    assert len({r["poll_id"] for r in rows}) == 2
+    assert [str(r["landed_at"]) for r in rows] == ["2024-03-01 10:01:40", "2024-03-01 10:01:41"]
+    assert [r["poll_id"] for r in rejected_polls(landed).collect()] == [rows[0]["poll_id"]]

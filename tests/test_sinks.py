@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from rows import history, history_row
-from snaphist.sources.archive import conform_types
+from snaphist.sources.archive import conform_types, import_archive, read_legacy_csv
 from snaphist.sources.sinks import latest_version, read_history_export, write_history_csv, write_locations, write_open_counts, write_timeline
 
 
@@ -59,3 +59,14 @@ def test_locations_are_plain_decimals(spark, scratch):
     locs = spark.createDataFrame([(1, 1, 0.0005, -66.2), (1, 2, None, -17.0)], "feed_id long, id int, latitude double, longitude double")
     lines = write_locations(locs, f"{scratch}/locations")[1].orderBy("id").collect()
     assert [r["line"] for r in lines] == ["1,1,0.0005,-66.2", "1,2,,-17.0"]
+
+
+def test_exported_history_can_be_imported_again(spark, scratch):
+    h = history(spark, [
+        history_row(1, "2024-03-01 10:00:00", "2024-03-01 08:00:00", None, -17.1, -66.2, 'a "quoted", status', "s"),
+        history_row(2, "2024-03-01 10:00:00", "2024-03-01 08:00:00", "2024-03-02 10:00:00", None, -66.2, "x\nline", ""),
+    ])
+    path, _ = write_history_csv(h, f"{scratch}/export")
+    back = import_archive(read_legacy_csv(spark, path))
+    assert back.exceptAll(h).count() == 0 and h.exceptAll(back).count() == 0
+    assert {r["feed_id"] for r in read_legacy_csv(spark, path, feed_id=7).collect()} == {7}
