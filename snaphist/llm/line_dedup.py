@@ -5,22 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaphist.llm.arrays import has_word, let, n_windows
+from snaphist.llm.arrays import has_word, let, n_windows, words
 
 
-def line_chunks(text: Column, mean_lines: int) -> Column:
+def line_chunks(text: Column, mean_lines: int, min_lines: int, long_words: int) -> Column:
     """Cut a text into runs of lines where the hash of two neighbouring lines says so.
 
     A border depends only on the two lines before it, so that a passage is cut alike
-    wherever it stands: text put in front of it does not shift its borders. Gives an
-    array of (hash, lines, text); joined with line ends it is the text again.
+    wherever it stands: text put in front of it does not shift its borders. A line of
+    ``long_words`` words is a passage of its own and has borders on both sides. Gives an
+    array of (hash, whether the chunk is long enough to be removed, text); joined with
+    line ends it is the text again.
     """
+    is_long = lambda line: F.size(words(line)) >= long_words
 
     def cut(lines: Column) -> Column:
         n = F.size(lines)
-        pairs = F.zip_with(F.slice(lines, F.lit(1), n_windows(n, 2)), F.slice(lines, F.lit(2), n), lambda a, b: F.xxhash64(a, b))
-        numbered = F.transform(pairs, lambda h, i: F.when(F.pmod(h, F.lit(mean_lines)) == 0, i + 2))
-        return let(F.concat(F.array(F.lit(0)), F.filter(numbered, lambda e: e.isNotNull() & (e < n)), F.array(n)), lambda ends: pieces(lines, ends))
+        marks = F.zip_with(F.slice(lines, F.lit(1), n_windows(n, 2)), F.slice(lines, F.lit(2), n), lambda a, b: F.pmod(F.xxhash64(a, b), F.lit(mean_lines)) == 0)
+
+        def ends(marked: Column, long: Column) -> Column:
+            border = lambda e: F.get(long, e - 1) | F.get(long, e) | ((e > 1) & F.get(marked, e - 2))
+            return F.filter(F.sequence(F.lit(0), n), lambda e: (e == 0) | (e == n) | border(e))
+
+        return let(marks, lambda marked: let(F.transform(lines, is_long), lambda long: let(ends(marked, long), lambda e: pieces(lines, e))))
 
     def pieces(lines: Column, ends: Column) -> Column:
         k = F.size(ends) - 1
@@ -29,7 +36,7 @@ def line_chunks(text: Column, mean_lines: int) -> Column:
             runs,
             lambda run: let(
                 F.array_join(run, "\n"),
-                lambda t: F.struct(F.xxhash64(t).alias("hash"), F.size(F.filter(run, has_word)).alias("lines"), t.alias("text")),
+                lambda t: F.struct(F.xxhash64(t).alias("hash"), ((F.size(F.filter(run, has_word)) >= min_lines) | is_long(run[0])).alias("passage"), t.alias("text")),
             ),
         )
 
@@ -37,9 +44,9 @@ def line_chunks(text: Column, mean_lines: int) -> Column:
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", mean_lines: int = 3, min_lines: int = 2
+    docs: DataFrame, key: str = "doc_id", text: str = "text", mean_lines: int = 3, min_lines: int = 2, long_words: int = 50
 ) -> DataFrame:
-    """Remove chunks of at least ``min_lines`` lines with words that stand earlier in the corpus.
+    """Remove chunks that stand earlier in the corpus: ``min_lines`` lines with words, or one of ``long_words`` words.
 
     The first occurrence stays: that in the document with the smallest ``key``, and
     there the first. A chunk counts as repeated only if all texts with its hash are
@@ -49,11 +56,11 @@ def remove_repeated_chunks(
     Null texts stay null and empty ones empty. Rows that share a key are taken as one
     document. Rows without a key are returned unchanged. An empty table gives an empty result.
     """
-    cut = line_chunks(F.col(text), mean_lines)
+    cut = line_chunks(F.col(text), mean_lines, min_lines, long_words)
     chunks = (
         docs.where(F.col(key).isNotNull() & F.col(text).isNotNull())
         .select(F.col(key).alias("doc"), F.explode(cut).alias("chunk"))
-        .where(F.col("chunk.lines") >= min_lines)
+        .where("chunk.passage")
         .select("doc", F.col("chunk.hash").alias("hash"), F.col("chunk.text").alias("chunk"))
     )
     # Grouping by the text itself compares bytes; a passage in a third of all documents
@@ -79,7 +86,7 @@ def remove_repeated_chunks(
         hashes = F.transform(parts, lambda p: p["hash"])
         stays = lambda hs: F.filter(
             parts,
-            lambda p, i: (p["lines"] < min_lines)
+            lambda p, i: ~p["passage"]
             | ~(F.array_contains(F.col("_elsewhere"), p["hash"]) | (F.array_contains(F.col("_here"), p["hash"]) & (F.array_position(hs, p["hash"]) <= i))),
         )
         return let(hashes, stays)

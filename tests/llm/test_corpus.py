@@ -89,6 +89,9 @@ def test_shared_passages_of_lines_are_removed_once(spark):
     assert rows[1].text == texts[0] and rows[3].text == texts[2]
     assert rows[2].n_chunks_removed > 0 and len(rows[2].text) < len(texts[1]) / 2
     assert [rows[i].text for i in range(4, 11)] == ODD
+    long, near = prose(13, 60), prose(14, 40)
+    found = remove_repeated_chunks(documents(spark, [f"a b\n{long}\n{near}", f"c\n{long}\nd\n{near}\ne", f"{long} x"])).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [f"a b\n{long}\n{near}", f"c\nd\n{near}\ne", f"{long} x"]
     assert remove_repeated_chunks(docs.limit(0)).count() == 0
 
 
