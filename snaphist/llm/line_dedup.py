@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaphist.llm.arrays import has_word, let, n_windows, words
+from snaphist.llm.arrays import has_word, let, n_windows
 
 
-def line_chunks(text: Column, mean_lines: int, min_lines: int, long_words: int) -> Column:
+def line_chunks(text: Column, mean_lines: int, min_lines: int, long_chars: int) -> Column:
     """Cut a text into runs of lines where the hash of two neighbouring lines says so.
 
     A border depends only on the two lines before it, so that a passage is cut alike
     wherever it stands: text put in front of it does not shift its borders. A line of
-    ``long_words`` words is a passage of its own and has borders on both sides. Gives an
+    ``long_chars`` characters is a passage of its own and has borders on both sides. Gives an
     array of (hash, whether the chunk is long enough to be removed, text); joined with
     line ends it is the text again.
     """
-    is_long = lambda line: F.size(words(line)) >= long_words
+    is_long = lambda line: F.length(line) >= long_chars
 
     def cut(lines: Column) -> Column:
         n = F.size(lines)
@@ -44,9 +44,9 @@ def line_chunks(text: Column, mean_lines: int, min_lines: int, long_words: int)
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", mean_lines: int = 3, min_lines: int = 2, long_words: int = 50
+    docs: DataFrame, key: str = "doc_id", text: str = "text", mean_lines: int = 3, min_lines: int = 2, long_chars: int = 250
 ) -> DataFrame:
-    """Remove chunks that stand earlier in the corpus: ``min_lines`` lines with words, or one of ``long_words`` words.
+    """Remove chunks that stand earlier in the corpus: ``min_lines`` lines with words, or one of ``long_chars`` characters.
 
     The first occurrence stays: that in the document with the smallest ``key``, and
     there the first. A chunk counts as repeated only if all texts with its hash are
@@ -56,7 +56,7 @@ def remove_repeated_chunks(
     Null texts stay null and empty ones empty. Rows that share a key are taken as one
     document. Rows without a key are returned unchanged. An empty table gives an empty result.
     """
-    cut = line_chunks(F.col(text), mean_lines, min_lines, long_words)
+    cut = line_chunks(F.col(text), mean_lines, min_lines, long_chars)
     chunks = (
         docs.where(F.col(key).isNotNull() & F.col(text).isNotNull())
         .select(F.col(key).alias("doc"), F.explode(cut).alias("chunk"))
