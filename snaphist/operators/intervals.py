@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaphist.functions.timecols import format_time, midnight_of, noon_of, wall_clock_micros
-from snaphist.operators.sequence import ceil_div, floor_div, positions
+from snaphist.operators.sequence import ceil_div, floor_div, positions, start_buckets
 from snaphist.schema import CLASSES, CONFLICT_CLASS, CONFLICT_STATUSES, CONFLICT_SUBSTRING, OTHER_CLASS
 
 DAY = 24 * 3600 * 1_000_000
@@ -161,7 +161,7 @@ def assign_ids(df: DataFrame, name: str = "id") -> DataFrame:
         F.col("latitude").asc_nulls_last(),
         F.col("longitude").asc_nulls_last(),
     ]
-    return positions(df, ["feed_id"], F.col("started_at").cast("date"), order, name)
+    return positions(df, ["feed_id"], start_buckets(), order, name)
 
 
 def locations(ids: DataFrame) -> DataFrame:

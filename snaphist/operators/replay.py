@@ -118,7 +118,7 @@ def replay_by_merges(records: DataFrame, scratch: str, checkpoint_every: int = 8
     spark = records.sparkSession
     polls = records.select("feed_id", "polled_at").distinct()
     month = F.trunc(F.col("polled_at").cast("date"), "month")
-    rounds = positions(polls, ["feed_id"], month, [F.col("polled_at")], "_round")
+    rounds = positions(polls, ["feed_id"], [month], [F.col("polled_at")], "_round")
     staged_path = f"{scratch.rstrip('/')}/records_by_round"
     records.join(rounds, ["feed_id", "polled_at"]).write.partitionBy("_round").parquet(staged_path)
     staged = spark.read.parquet(staged_path)

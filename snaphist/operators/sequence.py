@@ -26,21 +26,21 @@ def ceil_div(a: Column, b: int) -> Column:
 def positions(
     df: DataFrame,
     group_cols: list[str],
-    bucket: Column,
+    bucket: list[Column],
     order_cols: list[Column],
     name: str = "pos",
 ) -> DataFrame:
     """Add 1-based positions per group in ``order_cols`` order.
 
-    ``bucket`` must not decrease along the order, with null buckets holding
-    the rows that sort last, e.g. the date of a leading timestamp sorted
-    nulls last.  Rows are numbered inside each
+    ``bucket`` must not decrease along the order, with nulls for the rows that
+    sort last, e.g. the date of a leading timestamp sorted nulls last, and then
+    the next column for rows without a timestamp.  Rows are numbered inside each
     (group, bucket); each bucket's offset is the running count of earlier
     buckets, computed over one row per bucket.
     """
     b = "_bucket"
-    # A struct led by the null flag: null buckets sort last and still join to their offset.
-    with_b = df.withColumn(b, F.struct(bucket.isNull().alias("null"), bucket.alias("value")))
+    # Structs led by a null flag: null buckets sort last and still join to their offset.
+    with_b = df.withColumn(b, F.struct(*[F.struct(c.isNull().alias("null"), c.alias("value")).alias(f"b{i}") for i, c in enumerate(bucket)]))
     inner = Window.partitionBy(*group_cols, b).orderBy(*order_cols)
     numbered = with_b.withColumn("_rn", F.row_number().over(inner))
     counts = with_b.groupBy(*group_cols, b).agg(F.count(F.lit(1)).alias("_n"))
@@ -52,6 +52,11 @@ def positions(
     return joined.withColumn(name, (F.col("_off") + F.col("_rn")).cast("bigint")).drop(b, "_rn", "_off")
 
 
+def start_buckets() -> list[Column]:
+    """Buckets for rows ordered by ``started_at``, then ``section``: dates, and sections where there is no date."""
+    return [F.col("started_at").cast("date"), F.when(F.col("started_at").isNull(), F.col("section"))]
+
+
 def min_after(
     df: DataFrame,
     group_cols: list[str],
