@@ -41,9 +41,10 @@ def round_half_even(x: Column, scale: int = COORDINATE_SCALE) -> Column:
 
     ``round``/``bround`` work on the decimal expansion and disagree with the
     binary rounding the history has always used; ``rint(x * 10^scale)`` does not.
+    From 2^52 on doubles have no decimals and stay as they are.
     """
     factor = float(10**scale)
-    return F.rint(x * F.lit(factor)) / F.lit(factor)
+    return F.when(F.abs(x) < 2.0**52, F.rint(x * F.lit(factor)) / F.lit(factor)).otherwise(x)
 
 
 def parse_decimal(c: Column | str, tokens: list[str] | None = None) -> tuple[Column, Column]:
