@@ -26,21 +26,28 @@ from snaphist.llm.words import key_groups, mix, shingles_of, text_blocks, words_
 TOKENS = 64
 #: Tokens that two sets must share to meet in a bucket at all.
 FIRST_STEPS = 3
-#: Rough similarity above which two sketches are put into one group; a sketch's error is about 0.05.
-ROUGH = 0.6
+#: Rough similarity above which two sketches are put into one group. A sketch's error is about 0.05
+#: for sets of any size, so that one pair in ten thousand at a similarity of 0.8 falls below.
+ROUGH = 0.55
 #: A set this close to the leader of its bucket has no partner that isn't near the leader as well.
 CLOSE = 0.95
 
 
+#: For each range the order in which it looks for a full one, itself first. The orders are independent:
+#: if empty ranges all took their neighbour's token, one shingle of a short text would fill many of them.
+LENDERS = np.array([[i, *np.random.default_rng(i).permutation(np.delete(np.arange(TOKENS), i))] for i in range(TOKENS)])
+
+
 def sketch(hashes: np.ndarray) -> np.ndarray:
-    """16 bits of the smallest hash in each of ``TOKENS`` ranges; an empty range takes the next one's."""
+    """16 bits of the smallest hash in each of ``TOKENS`` ranges; an empty range takes that of a full one."""
     part = (hashes >> np.uint64(58)).astype(np.int64)
     first = np.flatnonzero(np.diff(part, prepend=-1))
-    full = part[first]
-    # An empty range borrows from the next full one; the distance goes into the token.
-    take = np.searchsorted(full, np.arange(TOKENS)) % len(full)
-    out = hashes[first][take] + ((full[take] - np.arange(TOKENS)) % TOKENS).astype(np.uint64)
-    return (mix(out) >> np.uint64(48)).astype(np.uint16)
+    if len(first) < TOKENS:
+        own = np.full(TOKENS, -1)
+        own[part[first]] = first
+        lent = own[LENDERS]
+        first = lent[np.arange(TOKENS), (lent >= 0).argmax(axis=1)]
+    return (mix(hashes[first]) >> np.uint64(48)).astype(np.uint16)
 
 
 def text_sets(texts: list[str], width: int) -> list[np.ndarray]:

@@ -63,6 +63,12 @@ def test_near_duplicates_equal_brute_force(spark):
         assert near or found[i].class_id == i + 1
 
 
+def test_short_texts_that_differ_by_a_word_are_near_duplicates(spark):
+    texts = [t for i in range(1000) for t in (prose(1000 + i, 9, "abcdefghijklmnopqrstuvwxyz"), prose(1000 + i, 8, "abcdefghijklmnopqrstuvwxyz"))]
+    found = near_duplicates(documents(spark, texts)).collect()
+    assert sum(r.n_links == 1 and r.class_id == r.doc_id - (r.doc_id + 1) % 2 for r in found) >= 1998
+
+
 def test_benchmark_items_are_found_whole_and_nearly_whole(spark):
     items = [prose(10 + i, 60) for i in range(4)] + ["too short", None]
     words = items[1].split()
