@@ -8,99 +8,76 @@ from pyspark.sql import functions as F
 from snaphist.llm.arrays import has_word, let, n_windows
 
 
-def line_chunks(text: Column, mean_lines: int, min_lines: int, long_chars: int) -> Column:
-    """Cut a text into runs of lines where the hash of two neighbouring lines says so.
-
-    A border depends only on the two lines before it, so that a passage is cut alike
-    wherever it stands: text put in front of it does not shift its borders. A line of
-    ``long_chars`` characters is a passage of its own and has borders on both sides. Gives an
-    array of (hash, whether the chunk is long enough to be removed, text); joined with
-    line ends it is the text again.
+def line_windows(text: Column, min_lines: int, long_chars: int) -> Column:
+    """Every run of ``min_lines`` lines with words, and every line of ``long_chars`` characters.
+
+    Lines without words in between don't count. Gives an array of the first line, the line
+    after the last, and the hashes of the lines with words as ``k0``, ``k1`` and so on, 0 where
+    there is none. Lines without words that follow a run belong to it.
     """
-    is_long = lambda line: F.length(line) >= long_chars
 
-    def cut(lines: Column) -> Column:
-        n = F.size(lines)
-        marks = F.zip_with(F.slice(lines, F.lit(1), n_windows(n, 2)), F.slice(lines, F.lit(2), n), lambda a, b: F.pmod(F.xxhash64(a, b), F.lit(mean_lines)) == 0)
-
-        def ends(marked: Column, long: Column) -> Column:
-            border = lambda e: F.get(long, e - 1) | F.get(long, e) | ((e > 1) & F.get(marked, e - 2))
-            return F.filter(F.sequence(F.lit(0), n), lambda e: (e == 0) | (e == n) | border(e))
-
-        return let(marks, lambda marked: let(F.transform(lines, is_long), lambda long: let(ends(marked, long), lambda e: pieces(lines, e))))
-
-    def pieces(lines: Column, ends: Column) -> Column:
-        k = F.size(ends) - 1
-        runs = F.zip_with(F.slice(ends, F.lit(1), k), F.slice(ends, F.lit(2), k), lambda a, b: F.slice(lines, a + 1, b - a))
-        return F.transform(
-            runs,
-            lambda run: let(
-                F.array_join(run, "\n"),
-                lambda t: F.struct(F.xxhash64(t).alias("hash"), ((F.size(F.filter(run, has_word)) >= min_lines) | is_long(run[0])).alias("passage"), t.alias("text")),
-            ),
-        )
+    def runs(lines: Column) -> Column:
+        marked = F.transform(lines, lambda line, i: F.when(has_word(line), F.struct(i.alias("at"), F.xxhash64(line).alias("hash"), (F.length(line) >= long_chars).alias("long"))))
+
+        def found(worded: Column) -> Column:
+            def run(i: Column, width: int) -> Column:
+                keys = [(F.get(worded, i + k)["hash"] if k < width else F.lit(0).cast("long")).alias(f"k{k}") for k in range(min_lines)]
+                return F.struct(F.get(worded, i)["at"].alias("from"), F.coalesce(F.get(worded, i + width)["at"], F.size(lines)).alias("to"), *keys)
+
+            several = F.transform(F.slice(worded, F.lit(1), n_windows(F.size(worded), min_lines)), lambda _, i: run(i, min_lines))
+            single = F.filter(F.transform(worded, lambda line, i: F.when(line["long"], run(i, 1))), lambda r: r.isNotNull())
+            return F.concat(several, single)
+
+        return let(F.filter(marked, lambda line: line.isNotNull()), found)
 
-    return let(F.split(text, "\n"), cut)
+    return let(F.split(text, "\n"), runs)
 
 
-def remove_repeated_chunks(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", mean_lines: int = 3, min_lines: int = 2, long_chars: int = 250
-) -> DataFrame:
-    """Remove chunks that stand earlier in the corpus: ``min_lines`` lines with words, or one of ``long_chars`` characters.
+def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text", min_lines: int = 2, long_chars: int = 250) -> DataFrame:
+    """Remove passages that stand earlier in the corpus: ``min_lines`` lines with words, or one of ``long_chars`` characters.
 
-    The first occurrence stays: that in the document with the smallest ``key``, and
-    there the first. A chunk counts as repeated only if all texts with its hash are
-    equal byte for byte. Returns all columns of the input, with the shortened
-    text and the columns ``n_chunks`` and ``n_chunks_removed`` (replaced if the input has them).
+    Every such run of lines is looked up, so that a longer passage goes as a whole, wherever
+    it begins. The first occurrence stays: that in the document with the smallest ``key``, and
+    there the first. Lines count as equal only if they are so byte for byte. Returns all columns
+    of the input, with the shortened text and, for documents with a repeated passage, the number of
+    lines as ``n_chunks`` and of removed ones as ``n_chunks_removed`` (replaced if the input has them).
 
     Null texts stay null and empty ones empty. Rows that share a key are taken as one
     document. Rows without a key are returned unchanged. An empty table gives an empty result.
     """
-    cut = line_chunks(F.col(text), mean_lines, min_lines, long_chars)
-    chunks = (
-        docs.where(F.col(key).isNotNull() & F.col(text).isNotNull())
-        .select(F.col(key).alias("doc"), F.explode(cut).alias("chunk"))
-        .where("chunk.passage")
-        .select("doc", F.col("chunk.hash").alias("hash"), F.col("chunk.text").alias("chunk"))
-    )
-    # Grouping by the text itself compares bytes; a passage in a third of all documents
-    # is first summed up in each task.
-    texts = chunks.groupBy("hash", "chunk").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("first_doc"))
+    keys = [f"k{k}" for k in range(min_lines)]
+    # Rows that share a key are told apart by their text.
+    rows = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(F.col(key).alias("_doc"), F.xxhash64(text).alias("_part"), F.col(text).alias("_text"))
+    windows = rows.select("_doc", "_part", F.explode(line_windows(F.col("_text"), min_lines, long_chars)).alias("run")).select("_doc", "_part", "run.*")
     repeated = (
-        texts.groupBy("hash")
-        .agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("n"), F.min("first_doc").alias("first_doc"))
-        .where("texts = 1 and n > 1")
-        .select("hash", "first_doc")
+        windows.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("_doc", "_part", "from", "to")).alias("first"))
+        .where("n > 1")
+        .drop("n")
     )
+    # Grouping by the text itself compares bytes: a hash that two different lines have is not used.
+    lines = rows.select(F.explode(F.split("_text", "\n")).alias("line")).select(F.xxhash64("line").alias("hash"), "line").distinct()
+    unsure = lines.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    for k in keys:
+        repeated = repeated.join(unsure, F.col(k) == F.col("hash"), "left_anti")
     marks = (
-        chunks.select("doc", "hash").join(repeated, "hash")
-        .groupBy("doc")
-        .agg(
-            F.collect_set(F.when(F.col("doc") != F.col("first_doc"), F.col("hash"))).alias("_elsewhere"),
-            F.collect_set(F.when(F.col("doc") == F.col("first_doc"), F.col("hash"))).alias("_here"),
-        )
-        .withColumnRenamed("doc", "_doc")
+        windows.join(repeated, keys)
+        .where("_doc <> first._doc or _part <> first._part or from >= first.to")
+        .groupBy("_doc", "_part")
+        .agg(F.collect_list(F.struct("from", "to")).alias("_runs"))
     )
 
-    def kept(parts: Column) -> Column:
-        hashes = F.transform(parts, lambda p: p["hash"])
-        stays = lambda hs: F.filter(
-            parts,
-            lambda p, i: ~p["passage"]
-            | ~(F.array_contains(F.col("_elsewhere"), p["hash"]) | (F.array_contains(F.col("_here"), p["hash"]) & (F.array_position(hs, p["hash"]) <= i))),
-        )
-        return let(hashes, stays)
+    def cut(lines: Column) -> Column:
+        gone = F.flatten(F.transform("_runs", lambda r: F.sequence(r["from"], r["to"] - 1)))
+        stays = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        return let(stays, lambda at: F.struct(
+            F.array_join(F.transform(at, lambda i: F.get(lines, i)), "\n").alias("text"), F.size(lines).alias("n"), (F.size(lines) - F.size(at)).alias("removed")
+        ))
 
-    result = F.when(
-        F.col("_doc").isNotNull(),
-        let(cut, lambda parts: let(kept(parts), lambda k: F.struct(
-            F.array_join(F.transform(k, lambda p: p["text"]), "\n").alias("text"), F.size(parts).alias("n"), (F.size(parts) - F.size(k)).alias("removed")
-        ))),
-    )
     other = [c for c in docs.columns if c not in ("n_chunks", "n_chunks_removed")]
     return (
-        docs.select(other).join(marks, F.col(key) == F.col("_doc"), "left")
-        .withColumn("_result", result)
+        docs.select(other).join(marks, (F.col(key) == F.col("_doc")) & (F.xxhash64(text) == F.col("_part")), "left")
+        .withColumn("_result", F.when(F.col("_doc").isNotNull(), let(F.split(text, "\n"), cut)))
         .select(
             *[F.coalesce("_result.text", text).alias(text) if c == text else F.col(c) for c in other],
             F.coalesce("_result.n", F.lit(0)).alias("n_chunks"),

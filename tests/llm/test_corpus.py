@@ -101,6 +101,14 @@ def test_shared_passages_of_lines_are_removed_once(spark):
     assert remove_repeated_chunks(docs.limit(0)).count() == 0
 
 
+def test_short_passages_of_lines_are_removed_whole(spark):
+    passages = ["\n".join(prose(100 * i + k, 12) for k in range(3 + i % 4)) for i in range(1, 21)]
+    texts = [*(f"{prose(i, 9)}\n{p}\n{prose(50 + i, 9)}" for i, p in enumerate(passages)), *(f"begin {i}\n\n{p}\n\nend {i}" for i, p in enumerate(passages))]
+    found = [r.text for r in remove_repeated_chunks(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert found == texts[:20] + [f"begin {i}\n\nend {i}" for i in range(20)]
+    assert [r.text for r in remove_repeated_chunks(documents(spark, ["so\nso", "on\non\non\non"])).orderBy("doc_id").collect()] == ["so\nso", "on\non"]
+
+
 def test_languages_on_held_out_documents(spark):
     rows = [(i, prose(i, 40, "abcde" if i % 2 else "vwxyz"), "one" if i % 2 else "two", None, None) for i in range(200)]
     rows += [(1000 + i, t, None, None, None) for i, t in enumerate(ODD)] + [(2000, "12 34", "one", None, None)]
