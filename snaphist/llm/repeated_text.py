@@ -8,6 +8,10 @@ hash. Segments that differ are searched for common strings with Burrows-Wheeler
 transforms: each shard of segments is sorted once, and the shards' transforms are merged
 by refining their interleaving one byte at a time, which also yields the intervals of
 suffixes that share a prefix.
+
+A line in very many texts gives as many different segments with one smallest hash. Such
+a group is split by what surrounds the smallest 32-byte string: each 100-byte string holds
+at least half of the rest on one side of it, and equal strings hold the same.
 """
 
 from __future__ import annotations
@@ -26,6 +30,8 @@ from snaphist.llm.words import key_groups, mix, powers, text_blocks
 
 SEED_BYTES = 32
 SHARD_BYTES = 1 << 20
+#: Segments with one smallest hash that are compared in one piece.
+GROUP_BYTES = 4 * SHARD_BYTES
 END = 0xFF  # in no UTF-8 text
 
 
@@ -67,6 +73,42 @@ def segments_of(data: bytes, begin: np.ndarray, length: int) -> tuple[np.ndarray
     return text[first], first - begin[text[first]], count.astype(np.int64), least[first], own, twice
 
 
+def split_segments(bodies: list[bytes], length: int, step: int) -> tuple[np.ndarray, ...]:
+    """Cut segments where the surroundings of their smallest 32-byte string change.
+
+    Each step widens that string by half of what a string of ``length`` bytes has besides, to
+    the left if it has so much there, else to the right. After the last step it is the whole
+    string. Gives segment, first byte in it, number of strings, hash of the widened string, own
+    hash, and whether a string may occur twice.
+    """
+    raw = np.frombuffer(b"".join(bodies), np.uint8)
+    sizes = np.array([len(b) for b in bodies])
+    begin = np.cumsum(sizes) - sizes
+    up, down = powers(len(raw) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * up[: len(raw)], dtype=np.uint64)])
+    seeds = mix((sums[SEED_BYTES:] - sums[:-SEED_BYTES]) * down[: len(raw) - SEED_BYTES + 1])
+    ends = begin + length - SEED_BYTES + 1  # of the first string in each
+    least = np.minimum.reduceat(np.append(seeds, seeds[-1]), np.stack([begin, ends], axis=1).ravel())[::2]
+    segment = np.repeat(np.arange(len(bodies)), sizes)
+    chosen = np.flatnonzero(seeds == least[segment[: len(seeds)]])
+    at = np.flatnonzero(np.arange(len(raw)) + length <= (begin + sizes)[segment])
+    core, width = chosen[np.searchsorted(chosen, at)], SEED_BYTES
+    for _ in range(step):
+        more = (length - width + 1) // 2
+        core = np.where(core - at >= more, core - more, core)
+        width += more
+    keys = mix((sums[core + width] - sums[core]) * down[core])
+    segment = segment[at]
+    new = np.ones(len(at), bool)
+    if width < length:
+        new[1:] = (keys[1:] != keys[:-1]) | (segment[1:] != segment[:-1])
+    first = np.flatnonzero(new)
+    count = np.diff(np.append(first, len(at)))
+    start = at[first]
+    own = mix((sums[start + count + length - 1] - sums[start]) * down[start] + count.astype(np.uint64))
+    return segment[first], start - begin[segment[first]], count, keys[first], own, core[first] != core[first + count - 1]
+
+
 def shard_transform(raw: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes of a circular text sorted by their first ``depth`` bytes at least, and the byte before each."""
     n = len(raw)
@@ -151,19 +193,8 @@ def spans_of(covered: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def remove_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
-    """Per document the bytes covered by strings of ``length`` bytes that also start earlier.
-
-    Earlier is a smaller ``key``, or a smaller position in the same document. Strings are
-    judged on the whole input and never cross documents. Gives ``n_bytes``,
-    ``n_removed``, ``n_spans`` (maximal removed runs), ``kept_sha256`` of what remains,
-    and the removed ``spans`` as byte offsets.
-
-    A null text is empty. Keys must differ; rows without a key are left out. An empty
-    table gives an empty result.
-    """
-    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    source = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
+def text_segments(source: DataFrame, length: int) -> DataFrame:
+    """The segments of all texts that may hold a string twice or share one with another segment."""
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b, texts in text_blocks(batches):
@@ -178,32 +209,92 @@ def remove_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text
     # Most segments share their smallest hash with none and are done with here. A passage
     # in very many documents is one of the many segments of each, so no hash gets a large share of the rows.
     found = found.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("least"))).where("n > 1 or twice = 1").drop("n")
-    found = stored(found, "segments")
-    firsts = found.groupBy("least", "own").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "at", "strings")).alias("first"), F.max("twice").alias("twice")
-    )
-    copies = (
-        found.join(firsts.where("n > 1").select("least", "own", "first"), ["least", "own"])
-        .where("doc_id <> first.doc_id or at <> first.at")
-        .select("doc_id", F.col("at").alias("from"), (F.col("at") + F.col("strings") + (length - 1)).alias("to"))
-    )
+    return stored(found, "segments")
 
-    # Only different segments with one smallest hash, or one that holds it twice, are compared byte by byte.
-    mixed = firsts.groupBy("least").agg(F.count(F.lit(1)).alias("kinds"), F.max("twice").alias("twice")).where("kinds > 1 or twice = 1")
-    wanted = (
-        firsts.join(mixed.select("least"), "least")
-        .groupBy("first.doc_id")
-        .agg(F.collect_list(F.struct("least", "first.at", "first.strings")).alias("parts"))
-    )
-    # The texts are joined by their id twice, here and at the end; Spark shuffles them once.
+
+def segments_to_compare(source: DataFrame, found: DataFrame, length: int, group_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Spans of the segments that occur earlier as a whole, and the bodies of those to be compared byte by byte.
+
+    Bodies are compared within one value of ``least``. Different ones of more than ``group_bytes``
+    together are split until they are fewer or all the same.
+    """
+
+    def firsts_of(segments: DataFrame, *more: str) -> DataFrame:
+        return segments.groupBy("least", "own").agg(
+            F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "at", "strings", *more)).alias("first"), F.max("twice").alias("twice")
+        )
+
+    def copies_of(segments: DataFrame, firsts: DataFrame) -> DataFrame:
+        return (
+            segments.join(firsts.where("n > 1").select("least", "own", F.struct("first.doc_id", "first.at").alias("first")), ["least", "own"])
+            .where("doc_id <> first.doc_id or at <> first.at")
+            .select("doc_id", F.col("at").alias("from"), (F.col("at") + F.col("strings") + (length - 1)).alias("to"))
+        )
+
+    def mixed(firsts: DataFrame) -> DataFrame:
+        """Only different segments with one smallest hash, or one that holds it twice, are compared."""
+        groups = firsts.groupBy("least").agg(
+            F.count(F.lit(1)).alias("kinds"), F.max("twice").alias("twice"), F.sum(F.col("first.strings") + (length - 1)).alias("size")
+        )
+        large = (F.col("kinds") > 1) & (F.col("size") > group_bytes)
+        return firsts.join(groups.where("kinds > 1 or twice = 1").select("least", large.alias("large")), "least")
+
+    def split(step: int):
+        def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for b in batches:
+                if b.num_rows:
+                    bodies = b["body"].to_pylist()
+                    row, inner, count, keys, own, twice = split_segments(bodies, length, step)
+                    parts = [bodies[r][i : i + c + length - 1] for r, i, c in zip(row.tolist(), inner.tolist(), count.tolist())]
+                    yield pa.RecordBatch.from_arrays(
+                        [b["doc_id"].take(pa.array(row)), pa.array(b["at"].to_numpy()[row] + inner), pa.array(count), pa.array(keys.view(np.int64)), pa.array(own.view(np.int64)), pa.array(twice.astype(np.int32)), pa.array(parts, pa.binary())],
+                        names=["doc_id", "at", "strings", "least", "own", "twice", "body"],
+                    )
+
+        return pieces
+
+    firsts = firsts_of(found)
+    copies = copies_of(found, firsts)
+    wanted = mixed(firsts).groupBy("first.doc_id").agg(F.collect_list(F.struct("least", "large", "first.at", "first.strings")).alias("parts"))
+    # The texts are joined by their id twice, here and at the end.
     bodies = (
         source.join(wanted, "doc_id")
         .select("doc_id", "text", F.explode("parts").alias("part"))
         .select(
-            F.col("part.least").alias("least"), "doc_id", F.col("part.at").alias("at"),
+            F.col("part.least").alias("least"), F.col("part.large").alias("large"), "doc_id", F.col("part.at").alias("at"),
             F.expr(f"substring(cast(text as binary), int(part.at) + 1, int(part.strings) + {length - 1})").alias("body"),
         )
     )
+    done, step = None, 0
+    while True:
+        bodies = stored(bodies, "bodies")
+        small = bodies.where("not large").drop("large")
+        done = small if done is None else done.unionAll(small)
+        large = bodies.where("large")
+        if large.isEmpty():
+            return copies, done
+        step += 1
+        pieces = stored(large.mapInArrow(split(step), "doc_id long, at long, strings long, least long, own long, twice int, body binary"), "pieces")
+        firsts = firsts_of(pieces, "body")
+        copies = copies.unionAll(copies_of(pieces, firsts))
+        bodies = mixed(firsts).select("least", "large", "first.doc_id", "first.at", "first.body")
+
+
+def remove_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 100, group_bytes: int = GROUP_BYTES) -> DataFrame:
+    """Per document the bytes covered by strings of ``length`` bytes that also start earlier.
+
+    Earlier is a smaller ``key``, or a smaller position in the same document. Strings are
+    judged on the whole input and never cross documents. Gives ``n_bytes``,
+    ``n_removed``, ``n_spans`` (maximal removed runs), ``kept_sha256`` of what remains,
+    and the removed ``spans`` as byte offsets.
+
+    A null text is empty. Keys must differ; rows without a key are left out. An empty
+    table gives an empty result.
+    """
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    source = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
+
+    copies, bodies = segments_to_compare(source, text_segments(source, length), length, group_bytes)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0

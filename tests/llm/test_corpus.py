@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from snaphist.llm import packing, warc
 from snaphist.llm.decontamination import contaminated
@@ -14,7 +15,7 @@ from snaphist.llm.language_id import identify_languages
 from snaphist.llm.line_dedup import remove_repeated_chunks
 from snaphist.llm.personal_data import emails, find_personal_data
 from snaphist.llm.quality import judge_quality
-from snaphist.llm.repeated_text import remove_repeated_text
+from snaphist.llm.repeated_text import remove_repeated_text, segments_to_compare, text_segments
 from snaphist.llm.similarity_join import near_duplicates, text_sets
 from snaphist.llm.url_filter import JUNK_RULES, SITE_RULES, judge_urls
 
@@ -33,9 +34,7 @@ def documents(spark, texts):
 ODD = [None, "", " \n\t", "x", "é", "a" * 5000, "\n" * 300]
 
 
-def test_repeated_text_equals_brute_force(spark):
-    base = prose(1, 300)
-    texts = [base, base[300:700] + "é" + base[20:260], "ab" * 400, base, base[:99], base[:100], *ODD]
+def without_repeats(texts):
     seen, expected = set(), {}
     for i, t in enumerate(texts, 1):
         raw = (t or "").encode()
@@ -46,7 +45,22 @@ def test_repeated_text_equals_brute_force(spark):
             seen.add(raw[at : at + 100])
         kept = bytes(b for b, g in zip(raw, gone) if not g)
         expected[i] = (len(raw), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(kept).hexdigest())
-    assert {r[0]: tuple(r)[1:5] for r in remove_repeated_text(documents(spark, texts)).collect()} == expected
+    return expected
+
+
+def test_repeated_text_equals_brute_force(spark):
+    base = prose(1, 300)
+    texts = [base, base[300:700] + "é" + base[20:260], "ab" * 400, base, base[:99], base[:100], *ODD]
+    assert {r[0]: tuple(r)[1:5] for r in remove_repeated_text(documents(spark, texts)).collect()} == without_repeats(texts)
+
+
+def test_a_line_in_many_texts_makes_no_large_group(spark):
+    line, ends = prose(30, 14), [prose(400 + i, 12) for i in range(40)]
+    texts = [f"{ends[i * 7 % 40]}\n{line}\n{ends[i % 23]}" for i in range(300)] + ["ab" * 90 + line + "ab" * (60 + i) for i in range(9)]
+    docs = documents(spark, texts)
+    _, bodies = segments_to_compare(docs, text_segments(docs, 100), 100, 3000)
+    assert all(r.size <= 3000 for r in bodies.groupBy("least").agg(F.sum(F.length("body")).alias("size")).collect())
+    assert {r[0]: tuple(r)[1:5] for r in remove_repeated_text(docs, group_bytes=3000).collect()} == without_repeats(texts)
 
 
 def test_near_duplicates_equal_brute_force(spark):
