@@ -15,6 +15,7 @@ from snaphist.llm.quality import judge_quality
 from snaphist.llm.repeated_text import remove_repeated_text
 from snaphist.llm.similarity_join import near_duplicates
 from snaphist.llm.tables import read_table
+from snaphist.llm.token_files import read_token_files, token_index, write_token_files
 from snaphist.llm.url_filter import JUNK_RULES, SITE_RULES, judge_urls
 from snaphist.llm.warc import payload_index, read_archives, write_archives
 from snaphist.session import work_dir
@@ -70,3 +71,10 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """Remove all text that stands in an earlier document in runs of at least 100 bytes."""
     return remove_repeated_text(read_table(spark, folder, "documents"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of every document to ORC files, read them back, and report each document's place."""
+    path = work_dir(spark, "tokens")
+    write_token_files(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), path, end_id=2)
+    return token_index(read_token_files(spark, path))
