@@ -17,6 +17,7 @@ from snaphist.llm.similarity_join import near_duplicates
 from snaphist.llm.tables import read_table
 from snaphist.llm.token_files import read_token_files, token_index, write_token_files
 from snaphist.llm.url_filter import JUNK_RULES, SITE_RULES, judge_urls
+from snaphist.llm.vector_codes import compress_vectors
 from snaphist.llm.warc import payload_index, read_archives, write_archives
 from snaphist.session import work_dir
 
@@ -78,3 +79,8 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = work_dir(spark, "tokens")
     write_token_files(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), path, end_id=2)
     return token_index(read_token_files(spark, path))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Compress every embedding to four bytes, with codebooks fitted on all of them."""
+    return compress_vectors(read_table(spark, folder, "embeddings"))
