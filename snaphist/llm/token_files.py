@@ -13,6 +13,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from snaphist.llm.tables import stored
+
 #: Characters of remembered words after which a task forgets them all.
 CACHED_CHARS = 8_000_000
 #: Bytes of token ids after which a task hands on what it has.
@@ -29,49 +32,51 @@ BATCH_BYTES = 16_000_000
 class ByteLevelEncoder(dict):
     """Token ids by words, for byte-level tokenizers that join a space to the word behind it.
 
-    A word after a single space gets the same ids in every text, so each task encodes it
-    once. Texts with white space in a row are encoded as a whole, since there the
-    tokenizer's borders depend on what follows.
+    A word after a single space gets the same ids in every text, so each worker encodes it
+    once, together with the other new words of a text. Texts with white space in a row are
+    encoded as a whole, since there the tokenizer's borders depend on what follows.
     """
 
     spaces_in_a_row = re.compile(r"\s\s|\s\Z")
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.alphabet = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.marks = {mark: self.whole(mark) for mark in ".,"}
+        vocabulary = self.tokenizer.get_vocab()
+        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.after_space[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
         self.chars = 0
 
-    def whole(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def __missing__(self, word: str) -> bytes:
-        latin = word and max(word) < "ɐ"
-        if latin and word.isalpha():
-            coded = self.alphabet.pre_tokenize_str(" " + word)[0][0]
-            ids = [t.id for t in self.tokenizer.model.tokenize(coded)]
-            data = struct.pack(f"<{len(ids)}I", *ids)
-        elif latin and word[-1] in self.marks and word[:-1].isalpha():
-            data = self[word[:-1]] + self.marks[word[-1]]
-        else:
-            data = self.whole(" " + word)
-        self[word] = data
-        self.chars += len(word)
-        return data
+    def whole(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def learn(self, words: list[str]) -> None:
+        text = " " + " ".join(words)
+        ids = self.whole(text)
+        starts = np.flatnonzero(self.after_space[ids]) * 4
+        data = ids.tobytes()
+        self.update(zip(words, [data[i:j] for i, j in zip(starts, [*starts[1:], len(data)])]))
+        self.chars += len(text)
 
     def encode(self, text: str) -> bytes:
         """The ids as unsigned little-endian 32-bit numbers."""
+        if self.spaces_in_a_row.search(text):
+            return self.whole(text).tobytes()
         if self.chars > CACHED_CHARS:
             self.clear()
             self.chars = 0
-        if self.spaces_in_a_row.search(text):
-            return self.whole(text)
         first, *words = text.split(" ")
-        return self.whole(first) + b"".join(map(self.__getitem__, words))
+        if new := [word for word in set(words) if word not in self]:
+            self.learn(new)
+        return self.whole(first).tobytes() + b"".join(map(self.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def encoder_of(path: str) -> ByteLevelEncoder:
+    """One encoder for all tasks of a worker, with the words that it knows."""
+    return ByteLevelEncoder(path)
 
 
 def write_token_files(
@@ -85,7 +90,7 @@ def write_token_files(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ByteLevelEncoder(tokenizer)
+        encoder = encoder_of(tokenizer)
         end, at = struct.pack("<I", end_id), 0
         for b in batches:
             first, done, size = 0, [], 0
@@ -114,13 +119,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     A condition on ``doc_id`` reaches the files, where statistics and Bloom filters leave
     out stripes and row groups without a match. The places of the files come from one row
-    for each of them.
+    for each of them, stored first, so that Spark knows how few they are.
     """
     rows = spark.read.orc(path).withColumn("file", F.col("_metadata.file_name"))
     sizes = rows.groupBy("file").agg(F.max(F.col("start") + F.size("ids")).alias("size"))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
-    return rows.join(bases, "file").select("doc_id", (F.col("base") + F.col("start")).alias("start"), "ids")
+    return rows.join(stored(bases, "file-sizes"), "file").select("doc_id", (F.col("base") + F.col("start")).alias("start"), "ids")
 
 
 def token_index(tokens: DataFrame) -> DataFrame:

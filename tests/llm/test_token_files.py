@@ -29,7 +29,7 @@ def test_words_give_the_ids_of_whole_texts():
     encoder, rng = ByteLevelEncoder(TOKENIZER), random.Random(1)
     for _ in range(3000):
         text = "".join(rng.choice("aébZ 's.,\n\t 9—İσ \x1c😀 ") for _ in range(rng.randint(0, 14)))
-        assert encoder.encode(text) == encoder.whole(text), repr(text)
+        assert encoder.encode(text) == encoder.whole(text).tobytes(), repr(text)
 
 
 def test_files_give_every_document_back(spark, scratch):
