@@ -32,6 +32,11 @@ def normalize_text(c: Column | str) -> Column:
     return strip_text(F.lower(_col(c)))
 
 
+def one_space(c: Column | str) -> Column:
+    """Each run of Unicode white space as one space; null stays null."""
+    return F.regexp_replace(_col(c), r"(?U)\s+", " ")
+
+
 def normalize_key(c: Column | str) -> Column:
     """Turn a label into a field name: delete ':', each space to '_', then normalise.
 

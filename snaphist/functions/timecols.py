@@ -31,6 +31,11 @@ def wall_clock_micros(c: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", _epoch(), _col(c))
 
 
+def hours_between(start: Column | str, end: Column | str) -> Column:
+    """Hours from one zone-less time to another, negative if ``end`` comes first."""
+    return (wall_clock_micros(end) - wall_clock_micros(start)) / F.lit(3600e6)
+
+
 def to_wall_clock(instant: Column | str, offset: str = LOCAL_OFFSET) -> Column:
     """Convert an instant (``TIMESTAMP``) to the zone-less wall-clock time at ``offset``."""
     micros = F.unix_micros(_col(instant)) + F.lit(_offset_micros(offset))

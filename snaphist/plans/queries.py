@@ -27,7 +27,7 @@ from snaphist.functions import (
     text_or_empty,
     to_wall_clock,
 )
-from snaphist.operators import analytics, audit, intervals, merge
+from snaphist.operators import analytics, audit, corrections, intervals, merge, versions
 from snaphist.operators.ingest import decode_codes as _decode_codes
 from snaphist.operators.ingest import flatten_records as _flatten_records
 from snaphist.operators.ingest import stamp_snapshot as _stamp_snapshot
@@ -422,6 +422,32 @@ def reopen_rates(spark: SparkSession, folder: str) -> DataFrame:
     return audit.reopen_rates(*_history_records_polls(spark, folder))
 
 
+def incident_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.incident_versions(*landed_records(spark, folder))
+
+
+def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.status_transitions(*landed_records(spark, folder))
+
+
+def merge_corrected_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    return corrections.merge_corrected_incidents(live_history(spark, folder).checkpoint())
+
+
+def map_poll_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages are about one in twelve polls, so only the bodies of their polls are parsed."""
+    pages = table(spark, folder, "map_pages")
+    polls = table(spark, folder, "polls").join(pages.select("feed_id", "polled_at"), ["feed_id", "polled_at"], "left_semi")
+    records, usable = jobs.usable_records(jobs.land_polls(polls))
+    compared = pages.join(usable, ["feed_id", "polled_at"], "left_semi")
+    page_ids = compared.select("page_id", "feed_id", "polled_at")
+    return audit.map_poll_differences(pages_src.scrape_map_pages(compared), records.join(page_ids, ["feed_id", "polled_at"]))
+
+
+def clearance_curves(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.clearance_curves(live_history(spark, folder), LIVE_AS_OF)
+
+
 def incident_durations_by_section(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.incident_durations_by_section(live_history(spark, folder), LIVE_AS_OF)
 
