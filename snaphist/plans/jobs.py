@@ -39,7 +39,7 @@ from snaphist.sources.sinks import (
     write_timeline,
 )
 
-LANDED_META = ["poll_id", "landed_at", "http_status", "usable", "reason", "n_records"]
+LANDED_META = ["poll_id", "landed_at", "http_status", "usable", "reason", "n_records", "file_name"]
 
 
 def import_archive_job(archive_rows: DataFrame, out_dir: str) -> DataFrame:
@@ -54,12 +54,12 @@ def land_polls(polls: DataFrame) -> DataFrame:
     """Parse every landed file once: its verdict and, for a usable poll, its flat records.
 
     The result is checkpointed, since both the poll verdicts and the records
-    are read from it.
+    are read from it. Only unusable files keep their name.
     """
     ensure_checkpoint_dir(polls.sparkSession)
-    parsed = parse_bodies(polls, keep=["poll_id", "feed_id", "polled_at", "landed_at", "http_status"])
+    parsed = parse_bodies(polls, keep=["poll_id", "feed_id", "polled_at", "landed_at", "http_status", "file_name"])
     landed = flatten_parsed(
-        parsed.withColumn("n_records", F.col("n_records").cast("int")),
+        parsed.withColumns({"n_records": F.col("n_records").cast("int"), "file_name": F.when(~F.col("usable"), F.col("file_name"))}),
         extra=LANDED_META,
         keep_unusable=True,
     )
@@ -82,6 +82,11 @@ def landed_verdicts(landed: DataFrame) -> DataFrame:
     )
 
 
+def with_file_names(verdicts: DataFrame, landed: DataFrame) -> DataFrame:
+    """Adds ``file_name`` to the verdicts on unusable polls."""
+    return verdicts.join(landed.filter(~F.col("usable")).select("poll_id", "file_name"), "poll_id", "left")
+
+
 def usable_records(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(records, polls): flat records and (feed_id, polled_at) of the first landing of every usable poll."""
     chosen = first_landings(landed_verdicts(landed))
@@ -94,7 +99,7 @@ def ingest_landed(history: DataFrame, landed: DataFrame, out_dir: str) -> Ingest
     """Apply every usable poll of ``landed`` (first landing of each) to ``history`` and write the result."""
     spark = landed.sparkSession
     chosen = first_landings(landed_verdicts(landed))
-    rejected = chosen.filter(~F.col("usable")).select("feed_id", "polled_at", "poll_id", "reason")
+    rejected = with_file_names(chosen.filter(~F.col("usable")), landed).select("feed_id", "polled_at", "poll_id", "reason", "file_name")
     write_version(rejected, f"{out_dir}/rejected_polls")
     usable = chosen.filter(F.col("usable"))
     records = landed.filter(F.col("usable")).join(usable.select("poll_id"), "poll_id", "left_semi")
