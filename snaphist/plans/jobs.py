@@ -25,13 +25,15 @@ from snaphist.operators.intervals import (
     open_id_timeline,
     pivot_counts,
 )
+from snaphist.operators.registry import REGISTRY_SCHEMA, new_ids
 from snaphist.operators.replay import apply_polls
 from snaphist.plans.store import read_latest, write_version
 from snaphist.schema import CLASSES, HISTORY_SCHEMA
 from snaphist.session import ensure_checkpoint_dir
-from snaphist.sources.archive import import_archive, quarantined_archive_rows
-from snaphist.sources.polls import first_landings, parse_bodies
+from snaphist.sources.archive import import_archive, quarantined_archive_rows, read_legacy_folder
+from snaphist.sources.polls import first_landings, parse_bodies, read_poll_files, spread_for_parsing
 from snaphist.sources.sinks import (
+    _fs,
     write_daily_counts,
     write_history_csv,
     write_locations,
@@ -168,3 +170,28 @@ def full_refresh_job(archive_rows: DataFrame, polls: DataFrame, as_of, out_dir:
     map_timeline_job(history, as_of, out_dir)
     export_history_csv_job(history, out_dir)
     return history
+
+
+def register_ids_job(history: DataFrame, landed: DataFrame, path: str) -> DataFrame:
+    """Give every incident a lasting id; returns the registry stored at ``path``, one row per incident.
+
+    The registry is only ever added to, so polls may come in several runs, in the order in
+    which they landed. Running again on the same polls adds nothing.
+    """
+    spark = landed.sparkSession
+    fs, place = _fs(spark, path)
+    registry = spark.read.schema(REGISTRY_SCHEMA)
+    known = registry.parquet(path) if fs.exists(place) else spark.createDataFrame([], REGISTRY_SCHEMA)
+    new_ids(known, history, usable_records(landed)[0]).write.mode("append").parquet(path)
+    return registry.parquet(path)
+
+
+def import_legacy_job(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Import a folder of legacy CSV files: write the history table and the unreadable lines with their files."""
+    return import_archive_job(read_legacy_folder(spark, path), out_dir)
+
+
+def ingest_files_job(spark: SparkSession, legacy: str, landed: str, out_dir: str) -> IngestResult:
+    """Run the ingest on what lies on disk: a folder of legacy CSV files and one of landed poll files."""
+    history = import_legacy_job(spark, legacy, f"{out_dir}/import")
+    return ingest_polls_job(spark, spread_for_parsing(read_poll_files(spark, landed)), out_dir, history=history)

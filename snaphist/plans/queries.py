@@ -550,6 +550,25 @@ def streaming_open_counts(spark: SparkSession, folder: str) -> DataFrame:
     return latest_open_counts(spark, root)
 
 
+def open_count_changes(spark: SparkSession, folder: str) -> DataFrame:
+    from snaphist.streaming.archive_stream import open_count_changes as _changes
+
+    return _changes(spark, _run_stream(spark, folder, "stream-changes"))
+
+
+def late_poll_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Works the polls that the stream set aside into its history."""
+    from snaphist.streaming.archive_stream import latest_history
+
+    streamed = latest_history(spark, _run_stream(spark, folder, "stream-late"), archive_history(spark, folder))
+    corrected = ingest_polls(spark, folder)
+    return audit.corrections(streamed, corrected)
+
+
+def stable_incident_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.register_ids_job(archive_history(spark, folder), jobs.land_polls(table(spark, folder, "polls")), work_dir(spark, "ids"))
+
+
 def replay_by_merges(spark: SparkSession, folder: str) -> DataFrame:
     from snaphist.operators.replay import replay_by_merges as _replay_by_merges
     from snaphist.session import ensure_checkpoint_dir

@@ -48,6 +48,39 @@ def read_legacy_csv(spark: SparkSession, path: str, feed_id: int | None = None)
     )
 
 
+#: More columns than a legacy file or an export has.
+MOST_COLUMNS = 32
+
+
+def read_legacy_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Read a tree of legacy CSV files and exports into the layout of the archive table.
+
+    Columns are found by the names in each file's own first line, so files may differ in
+    their order. The feed comes from a ``feed_id`` column, or else from the folder that holds
+    the file, named after it. ``row_no`` is the place of a line: its file, then its number in it.
+    """
+    values = ", ".join(f"c{n} string" for n in range(MOST_COLUMNS))
+    lines = (
+        spark.read.schema(values)
+        .options(multiLine=True, quote='"', escape='"', emptyValue="", lineSep="\n", recursiveFileLookup=True)
+        .csv(path)
+        .select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"), F.array(*[f"c{n}" for n in range(MOST_COLUMNS)]).alias("values"))
+    )
+    heads = lines.groupBy("file").agg(F.min(F.struct("line", "values")).alias("head"))
+    rows = lines.join(heads, "file").filter(F.col("line") > F.col("head.line"))
+
+    def named(name: str) -> Column:
+        return F.get("values", F.array_position("head.values", F.lit(name)).cast("int") - 1)
+
+    header = dict(LEGACY_CSV_HEADER)
+    folder = F.regexp_extract("file", r"/(?:feed_id=)?(\d+)/[^/]*$", 1)
+    return rows.select(
+        F.struct("file", "line").alias("row_no"),
+        F.coalesce(named("feed_id"), folder).try_cast("bigint").alias("feed_id"),
+        *[named(header[name]).alias(column) for name, column in ARCHIVE_COLUMN_MAP.items()],
+    )
+
+
 def archive_as_history_names(archive_rows: DataFrame) -> DataFrame:
     """Rename the archive's text columns to history column names (still text)."""
     return archive_rows.select(
@@ -147,4 +180,5 @@ __all__ = [
     "read_history_csv",
     "read_history_typed",
     "read_legacy_csv",
+    "read_legacy_folder",
 ]

@@ -14,6 +14,8 @@ exploded, so no Python runs per row.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,6 +85,43 @@ def read_landed_files(spark: SparkSession, path: str, feed_id: int) -> DataFrame
     )
 
 
+#: ``<feed id>/<poll time>_<landing time>_<poll id>.json``, times as digits with a T in the middle.
+POLL_FILE = r"/(\d+)/(\d{8}T\d{6,12})_(\d{8}T\d{6,12})_(\d+)\.json$"
+
+
+def poll_file_name(feed_id: int, polled_at: dt.datetime, landed_at: dt.datetime, poll_id: int) -> str:
+    """Path of a poll file inside the folder that :func:`read_poll_files` reads."""
+    return f"{feed_id}/{polled_at:%Y%m%dT%H%M%S%f}_{landed_at:%Y%m%dT%H%M%S%f}_{poll_id}.json"
+
+
+def _digits_to_time(c: Column) -> Column:
+    text = F.regexp_replace(c, r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)(\d*)$", "$1-$2-$3 $4:$5:$6.$7")
+    return text.try_cast("timestamp_ntz")
+
+
+def read_poll_files(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
+    """Read a tree of landed poll files, or follow it as a stream, in the layout of the poll table.
+
+    A file is one poll, whatever line breaks it holds. Its path tells feed, poll time, landing
+    time and poll id, see :data:`POLL_FILE`; the times are wall-clock times and no time zone
+    shifts them. Files with other names are ignored, and so are
+    files without a byte, for which Spark gives no row.
+    """
+    reader = spark.readStream if stream else spark.read
+    files = reader.option("wholetext", True).option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").text(path)
+    file = F.col("_metadata.file_path")
+    named = files.select(F.col("value").alias("body"), *[F.regexp_extract(file, POLL_FILE, n).alias(f"_{n}") for n in range(5)])
+    return named.filter("_0 <> ''").select(
+        F.col("_4").cast("bigint").alias("poll_id"),
+        F.col("_1").cast("bigint").alias("feed_id"),
+        _digits_to_time(F.col("_2")).alias("polled_at"),
+        _digits_to_time(F.col("_3")).alias("landed_at"),
+        F.substring("_0", 2, 1 << 30).alias("file_name"),
+        F.lit(200).alias("http_status"),
+        "body",
+    )
+
+
 #: A field with a number, which is read as its text: as a number, 0.0001 would come back as 1.0E-4.
 NUMBER_FIELD = r'("[A-Za-z_]+"\s*:\s*)(-?[0-9][0-9.eE+-]*)(?=\s*[,}])'
 
