@@ -28,25 +28,30 @@ SPACE = 32
 
 @cache
 def _letters() -> np.ndarray:
-    """For each code unit the lower-case letter; a space for anything else."""
-    return np.array([ord(chr(i).lower()[0]) if chr(i).isalpha() else SPACE for i in range(65536)], np.uint16)
+    """For each character its lower-case letter in 16 bits; a space for anything but letters.
+
+    Letters beyond 16 bits share the codes that are free for private use.
+    """
+    lower = [ord(chr(i).lower()[0]) if chr(i).isalpha() else SPACE for i in range(0x110000)]
+    return np.array([c if c < 65536 else 0xE000 + c % 6400 for c in lower], np.uint16)
 
 
 def letters_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Letters with single spaces between words, and where each text begins; each text starts and ends with a space."""
-    codes = codes_of("\n" + "\n".join(texts) + "\n")
-    units = _letters()[np.minimum(codes, 65535)]
+    """Letters with single spaces between words, and where each text begins; each text starts with a space."""
+    units = _letters()[codes_of("".join("\n" + t for t in texts))]
+    starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
     keep = (units != SPACE) | (np.concatenate([[0], units[:-1]]) != SPACE)
-    ends = np.cumsum([0, *(len(t) + 1 for t in texts)])
-    return units[keep], np.concatenate([[0], np.cumsum(keep)])[ends]
+    keep[starts[:-1]] = True
+    return units[keep], np.concatenate([[0], np.cumsum(keep)])[starts]
 
 
-def grams(units: np.ndarray, order: int) -> np.ndarray:
-    """At each position the packed n-gram that ends there; before the text stand spaces."""
+def grams(units: np.ndarray, begin: np.ndarray, order: int) -> np.ndarray:
+    """At each position the packed n-gram that ends there; before each text stand spaces."""
     padded = np.concatenate([np.full(order - 1, SPACE, np.uint64), units.astype(np.uint64)])
+    place = np.arange(len(units)) - np.repeat(begin[:-1], np.diff(begin))
     out = np.zeros(len(units), np.uint64)
     for k in range(order):
-        out = out << UNIT | padded[k : k + len(units)]
+        out = out << UNIT | np.where(place >= order - 1 - k, padded[k : k + len(units)], np.uint64(SPACE))
     return out
 
 
@@ -90,7 +95,7 @@ class LanguageModel:
         """Cross-entropy per character for each text and language, and the number of characters."""
         units, begin = letters_of(texts)
         out = np.zeros((len(units), len(self.languages)), np.float32)
-        gram, left = grams(units, ORDER), np.arange(len(units))
+        gram, left = grams(units, begin, ORDER), np.arange(len(units))
         for order in range(ORDER, 0, -1):
             own = gram[left] & np.uint64((1 << 16 * order) - 1)
             at = np.minimum(np.searchsorted(self.keys[order], own), len(self.keys[order]) - 1)
@@ -120,8 +125,8 @@ def train(labelled: DataFrame, per_language: int) -> LanguageModel | None:
         for b, texts in text_blocks(batches):
             names = np.array(b["lang"].to_pylist(), object)
             for name in set(names):
-                units, _ = letters_of([t for t, own in zip(texts, names) if own == name])
-                keys, n = np.unique(grams(units, ORDER), return_counts=True)
+                units, begin = letters_of([t for t, own in zip(texts, names) if own == name])
+                keys, n = np.unique(grams(units, begin, ORDER), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array([name] * len(keys), pa.string()), pa.array(keys.view(np.int64)), pa.array(n)], names=["lang", "gram", "n"])
 
     rows = sample_per_language(labelled, per_language).mapInArrow(counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()

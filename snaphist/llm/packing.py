@@ -57,7 +57,7 @@ class WordTokenizer(dict):
         if word.isalpha() and word.islower() and unicodedata.is_normalized("NFC", word):
             coded = word if word.isascii() else self.alphabet.pre_tokenize_str(word)[0][0]
             ids = [t.id for t in self.model.tokenize(coded)]
-        elif word[-1:] in (".", ",") and word[:-1].isalpha():
+        elif word[-1:] in (".", ",") and word[:-1].lower().isalpha():
             return self[word[:-1]] + self[word[-1:]]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids

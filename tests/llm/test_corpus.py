@@ -2,16 +2,18 @@
 
 import base64
 import hashlib
+import os
 import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from snaphist.llm import packing, warc
 from snaphist.llm.decontamination import contaminated
-from snaphist.llm.language_id import identify_languages
+from snaphist.llm.language_id import LanguageModel, grams, identify_languages, letters_of
 from snaphist.llm.line_dedup import remove_repeated_chunks
 from snaphist.llm.personal_data import emails, find_personal_data
 from snaphist.llm.quality import judge_quality
@@ -133,6 +135,29 @@ def test_languages_on_held_out_documents(spark):
     assert {r.lang_pred for r in identify_languages(documents(spark, ["some text"])).collect()} == {"und"}
 
 
+def test_a_language_depends_on_the_text_alone(spark):
+    rng = random.Random(6)
+    counts = {}
+    for name, letters in {"one": "abcde", "two": "cdefg"}.items():
+        units, begin = letters_of([prose(i, 30, letters) for i in range(20)])
+        keys = Counter(grams(units, begin, 4).tolist())
+        order = sorted(keys)
+        counts[name] = (np.array(order, np.uint64), np.array([keys[k] for k in order]))
+    model, texts = LanguageModel(counts), ["".join(rng.choice("abcg. \U00010428é") for _ in range(rng.randint(0, 9))) for _ in range(300)]
+    together, sizes = model.scores(texts)
+    for text, own, size in zip(texts, together, sizes):
+        alone, (n,) = model.scores([text])
+        assert np.allclose(alone[0], own) and n == size and (n > 1) == any(c.isalpha() for c in text)
+
+
+def test_words_are_packed_with_the_ids_of_their_text():
+    path, rng = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), random.Random(7)
+    words = packing.WordTokenizer(path)
+    for text in ["\u0130. \u03a3", "\u0130, \u03a3a."] + ["".join(rng.choice("aB\u0130\u03a3é.,' 1\n") for _ in range(rng.randint(0, 12))) for _ in range(2000)]:
+        ids = words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert words.encode(text) == np.array(ids, "<u4").tobytes(), repr(text)
+
+
 def test_personal_data_spans(spark):
     # Addresses, numbers and keys are made up.
     text = "écrire à joe.1@mail.example.com ou 10.0.0.7, 300.1.1.1, 4539578763621486, +1 (644) 555-7859, password=f3a9c1d27be04418aa fin"
