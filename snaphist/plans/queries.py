@@ -33,6 +33,7 @@ from snaphist.operators.ingest import flatten_records as _flatten_records
 from snaphist.operators.ingest import stamp_snapshot as _stamp_snapshot
 from snaphist.operators.replay import replay_history as _replay_history
 from snaphist.plans import jobs
+from snaphist.plans.store import write_version
 from snaphist.session import work_dir
 from snaphist.sources import archive as archive_src
 from snaphist.sources import pages as pages_src
@@ -125,14 +126,16 @@ def decode_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_live_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Per feed, the stamped rows of its first usable poll at or after FIRST_LIVE_POLL_FROM."""
-    from snaphist.operators.ingest import stamp
-
-    cutoff_polls = table(spark, folder, "polls").filter(F.col("polled_at") >= F.lit(FIRST_LIVE_POLL_FROM).cast("timestamp_ntz"))
-    snaps = stamp(jobs.usable_records(jobs.land_polls(cutoff_polls))[0])
-    cutoff = F.lit(FIRST_LIVE_POLL_FROM).cast("timestamp_ntz")
-    first = snaps.filter(F.col("polled_at") >= cutoff).groupBy("feed_id").agg(F.min("polled_at").alias("polled_at"))
-    return snaps.join(first, ["feed_id", "polled_at"], "left_semi")
+    """Per feed, the stamped rows of its first usable poll at or after FIRST_LIVE_POLL_FROM.
+
+    All polls are judged, but only the chosen ones are flattened. Their ids are written
+    first, so that Spark knows how few they are and leaves the bodies where they are read.
+    """
+    polls = table(spark, folder, "polls").filter(F.col("polled_at") >= F.lit(FIRST_LIVE_POLL_FROM).cast("timestamp_ntz"))
+    usable = polls_src.first_landings(polls_src.poll_verdicts(polls)).filter("usable")
+    first = usable.groupBy("feed_id").agg(F.min_by("poll_id", "polled_at").alias("poll_id")).select("poll_id")
+    chosen = spark.read.parquet(write_version(first, work_dir(spark, "first-polls")))
+    return _stamp_snapshot(polls.join(chosen, "poll_id", "left_semi"))
 
 
 def continuing_rows(spark: SparkSession, folder: str) -> DataFrame:

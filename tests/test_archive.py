@@ -5,7 +5,7 @@ from rows import history, history_row, ts
 from snaphist.operators.ingest import decode_codes
 from snaphist.operators.merge import union_all
 from snaphist.schema import ARCHIVE_COLUMN_MAP
-from snaphist.sources.archive import import_archive, quarantined_archive_rows
+from snaphist.sources.archive import import_archive, quarantined_archive_rows, read_history_typed
 
 
 def archive(spark, rows):
@@ -48,3 +48,14 @@ def test_union_keeps_repeated_rows_and_fills_missing_columns(spark):
     found = union_all(one, one.drop("weather").select(*reversed(one.drop("weather").columns)), one).collect()
     assert sorted(str(r.weather) for r in found) == sorted([str(row[9]), str(row[9]), "None"])
     assert all((r.feed_id, r.latitude, r.status) == (1, 1.5, "closed") for r in found)
+
+
+def test_reports_read_missing_tokens_as_null_and_round_nothing(spark):
+    rows = archive(spark, [
+        ("2023-05-02 10:00:00", "NA", "n/a", " -16.1234567 ", "null", "NA"),
+        ("2023-05-02", "2023-05-01 08:30:00", "", "-16,5", "", " Rain "),
+    ])
+    one, two = read_history_typed(rows).orderBy("row_no").collect()
+    assert (one.row_no, one.feed_id, one.observed_at, one.started_at, one.ended_at) == (1, 1, ts("2023-05-02 10:00:00"), None, None)
+    assert (one.latitude, one.longitude, one.weather, one.section) == (-16.1234567, None, None, " Text ")
+    assert (two.observed_at, two.started_at, two.latitude, two.longitude, two.weather) == (None, ts("2023-05-01 08:30:00"), None, None, " Rain ")

@@ -112,3 +112,26 @@ def test_a_response_landed_twice_counts_once(spark, scratch):
     assert len({r["poll_id"] for r in rows}) == 2
     assert [str(r["landed_at"]) for r in rows] == ["2024-03-01 10:01:40", "2024-03-01 10:01:41"]
     assert [r["poll_id"] for r in rejected_polls(landed).collect()] == [rows[0]["poll_id"]]
+
+
+def test_snapshot_rows_carry_the_poll_time_and_stay_open(spark):
+    """The poll and its records are made up; the second copy of the file landed later."""
+    import json
+
+    from rows import ts
+    from snaphist.operators.ingest import stamp_snapshot
+    from snaphist.schema import DESCRIPTION_FIELDS
+
+    record = {o: {f: " Some Text"} for o, f in DESCRIPTION_FIELDS.items()} | {
+        "estado": {"codigo_estado": "E", "descripcion_estado": "Closed "}, "fecha_registro_hora": "2024-01-01T08:00:00",
+        "latitud_inicio_seccion": " -16.123456", "longitud_inicio_seccion": -68, "inicio_seccion": "A", "fin_seccion": None,
+    }
+    body, polled = json.dumps([record, record | {"fecha_registro_hora": ""}]), ts("2024-01-01 10:00:00")
+    schema = "poll_id long, feed_id long, polled_at timestamp_ntz, landed_at timestamp_ntz, file_name string, http_status int, body string"
+    polls = spark.createDataFrame([(n, 3, polled, ts(f"2024-01-01 1{n}:00:00"), "f", 200, body) for n in (1, 2)], schema)
+    found = stamp_snapshot(polls).orderBy("src_ord").collect()
+    assert [(r.src_ord, r.feed_id, r.polled_at, r.observed_at, r.ended_at, r.started_at) for r in found] == [
+        (0, 3, polled, polled, None, ts("2024-01-01 08:00:00")), (1, 3, polled, polled, None, None),
+    ]
+    assert (found[0].latitude, found[0].longitude, found[0].status, found[0].section) == (-16.12346, -68.0, "e - closed", "a - none")
+    assert (found[0].sector, found[0].weather) == ("", "some text")

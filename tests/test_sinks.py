@@ -70,3 +70,14 @@ def test_exported_history_can_be_imported_again(spark, scratch):
     back = import_archive(read_legacy_csv(spark, path))
     assert back.exceptAll(h).count() == 0 and h.exceptAll(back).count() == 0
     assert {r["feed_id"] for r in read_legacy_csv(spark, path, feed_id=7).collect()} == {7}
+
+
+def test_daily_counts_are_plain_lines_under_a_header(spark, scratch):
+    """The counts are made up."""
+    from snaphist.sources.sinks import write_daily_counts
+
+    daily = spark.sql("select 2L feed_id, date'2024-01-02' fecha, 0L a, 12L b union all select 1L, date'2024-01-03', 3L, 4L union all select 1L, date'2024-01-02', 1L, 2L")
+    path, _ = write_daily_counts(daily, scratch, ["a", "b"])
+    lines = [r.value for r in spark.read.text(path).collect()]
+    assert lines[0] == "feed_id,fecha,a,b"
+    assert [x for x in lines if x != lines[0]] == ["1,2024-01-02,1,2", "1,2024-01-03,3,4", "2,2024-01-02,0,12"]
