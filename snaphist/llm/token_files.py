@@ -32,9 +32,10 @@ BATCH_BYTES = 16_000_000
 class ByteLevelEncoder(dict):
     """Token ids by words, for byte-level tokenizers that join a space to the word behind it.
 
-    A word after a single space gets the same ids in every text, so each worker encodes it
-    once, together with the other new words of a text. Texts with white space in a row are
-    encoded as a whole, since there the tokenizer's borders depend on what follows.
+    A word after a single space or line break gets the same ids in every text, so each
+    worker encodes it once, together with the other new words of a text. Texts with white
+    space in a row are encoded as a whole, since there the tokenizer's borders depend on
+    what follows. Keys are words, with the line break if one comes before them.
     """
 
     spaces_in_a_row = re.compile(r"\s\s|\s\Z")
@@ -45,17 +46,18 @@ class ByteLevelEncoder(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         vocabulary = self.tokenizer.get_vocab()
-        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.after_space[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+        self.begins = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.begins[[i for token, i in vocabulary.items() if token[0] in "ĠĊ"]] = True
+        self.marks = {mark: self.whole(mark).tobytes() for mark in ".,"}
         self.chars = 0
 
     def whole(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def learn(self, words: list[str]) -> None:
-        text = " " + " ".join(words)
+        text = "".join([word if word[0] == "\n" else " " + word for word in words])
         ids = self.whole(text)
-        starts = np.flatnonzero(self.after_space[ids]) * 4
+        starts = (np.flatnonzero(self.begins[ids]) * 4).tolist()
         data = ids.tobytes()
         self.update(zip(words, [data[i:j] for i, j in zip(starts, [*starts[1:], len(data)])]))
         self.chars += len(text)
@@ -67,9 +69,13 @@ class ByteLevelEncoder(dict):
         if self.chars > CACHED_CHARS:
             self.clear()
             self.chars = 0
-        first, *words = text.split(" ")
+        first, *words = text.replace("\n", " \n").split(" ")
         if new := [word for word in set(words) if word not in self]:
-            self.learn(new)
+            # A mark behind letters is a token of its own.
+            marked = [word for word in new if word[-1] in self.marks and word[:-1].strip("\n").isalpha() and max(word) < "ɐ"]
+            if other := [word for word in {*new}.difference(marked).union([word[:-1] for word in marked]) if word not in self]:
+                self.learn(other)
+            self.update([(word, self[word[:-1]] + self.marks[word[-1]]) for word in marked])
         return self.whole(first).tobytes() + b"".join(map(self.__getitem__, words))
 
 
