@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snaphist.llm import packing, warc
-from snaphist.llm.decontamination import contaminated
+from snaphist.llm.decontamination import RADIUS, BlockIndex, contaminated
 from snaphist.llm.language_id import LanguageModel, grams, identify_languages, letters_of
 from snaphist.llm.line_dedup import remove_repeated_chunks
 from snaphist.llm.personal_data import emails, find_personal_data
@@ -95,6 +95,24 @@ def test_benchmark_items_are_found_whole_and_nearly_whole(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 0), (2, 1)}
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    items = ["Forty-two", "red blue green", "one two three four five", "...", "red blue green"]
+    texts = ["It is forty two. Forty two!", "a red, blue\ngreen thing", "red blue greens", "red blue", "zero one two three four five six", *ODD]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = contaminated(documents(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.position) for r in found) == [(1, 0, 2), (2, 1, 1), (2, 4, 1), (5, 2, 1)]
+
+
+def test_the_block_index_misses_no_near_fingerprint():
+    rng = np.random.default_rng(5)
+    items = rng.integers(0, 2**64, 300, np.uint64)
+    flips = np.array([sum(1 << int(b) for b in rng.choice(64, rng.integers(0, 30), replace=False)) for _ in range(900)], np.uint64)
+    prints = np.concatenate([rng.choice(items, 900) ^ flips, items[:3]])
+    expected = np.nonzero(np.bitwise_count(prints[:, None] ^ items[None, :]) <= RADIUS)
+    assert np.array_equal(BlockIndex(items).within_radius(prints), expected)
+    assert [len(x) for x in BlockIndex(items).within_radius(prints[:0])] == [0, 0]
+
+
 def test_quality_measures_and_clean_documents(spark):
     clean, symbols = [prose(i, 80) for i in range(20, 30)], "### ".join(prose(8, 80).split())
     rows = {r.doc_id: r for r in judge_quality(documents(spark, [*clean, symbols, "a b c " * 40, *ODD])).collect()}
