@@ -181,24 +181,31 @@ def active_counts_at(df: DataFrame, t) -> DataFrame:
 
 
 def daily_active_counts(df: DataFrame, as_of, classes: list[str] = CLASSES) -> DataFrame:
-    """Rows active at each daily noon tick, per feed and class, quiet ticks kept as zeros.
+    """Rows active at each daily noon tick, per feed and class, quiet ticks kept as zeros."""
+    ticks = daily_grid(df, as_of).withColumn("class", F.explode(F.array(*[F.lit(c) for c in classes])))
+    return counts_at_noon(noon_range(classify(df), as_of), ticks, ["class"]).select("feed_id", "t", "class", "n")
+
+
+def noon_range(rows: DataFrame, as_of) -> DataFrame:
+    """The first and last day at whose noon each row is active (``lo``, ``hi``), as days since 1970 began."""
+    return tick_range(rows, as_of, DAY, DAY // 2, inclusive=False)
+
+
+def counts_at_noon(ranged: DataFrame, ticks: DataFrame, by: list[str]) -> DataFrame:
+    """Add to ``ticks`` (feed_id, t and the columns ``by``) how many rows of :func:`noon_range` are active.
 
     Each row contributes +1 at its first active tick and -1 after its last;
-    a running sum over ticks then gives the counts.  The per-(feed, class)
-    window holds one row per tick, not per incident.
+    a running sum over ticks then gives the counts.  The window per feed and ``by``
+    holds one row per tick, not per incident.
     """
-    noon = DAY // 2
-    ranged = tick_range(classify(df), as_of, DAY, noon, inclusive=False)
     change = lambda tick, d: F.struct(tick.alias("tick"), F.lit(d).alias("d"))
     changes = F.inline(F.array(change(F.col("lo"), 1), change(F.col("hi") + 1, -1)))
-    summed = ranged.select("feed_id", "class", changes).groupBy("feed_id", "class", "tick").agg(F.sum("d").alias("d"))
-    summed = summed.select("feed_id", "class", tick_time(F.col("tick"), DAY, noon).alias("t"), "d")
-    ticks = daily_grid(df, as_of).withColumn("class", F.explode(F.array(*[F.lit(c) for c in classes])))
-    w = Window.partitionBy("feed_id", "class").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
-    counts = ticks.join(summed, ["feed_id", "class", "t"], "left").withColumn(
+    summed = ranged.select("feed_id", *by, changes).groupBy("feed_id", *by, "tick").agg(F.sum("d").alias("d"))
+    summed = summed.select("feed_id", *by, tick_time(F.col("tick"), DAY, DAY // 2).alias("t"), "d")
+    w = Window.partitionBy("feed_id", *by).orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    return ticks.join(summed, ["feed_id", *by, "t"], "left").withColumn(
         "n", F.sum(F.coalesce(F.col("d"), F.lit(0))).over(w).cast("bigint")
     )
-    return counts.select("feed_id", "t", "class", "n")
 
 
 def pivot_counts(counts: DataFrame, classes: list[str] = CLASSES) -> DataFrame:

@@ -27,7 +27,7 @@ from snaphist.functions import (
     text_or_empty,
     to_wall_clock,
 )
-from snaphist.operators import analytics, audit, corrections, intervals, merge, versions
+from snaphist.operators import analytics, audit, corrections, intervals, merge, versions, waves
 from snaphist.operators.ingest import decode_codes as _decode_codes
 from snaphist.operators.ingest import flatten_records as _flatten_records
 from snaphist.operators.ingest import stamp_snapshot as _stamp_snapshot
@@ -471,6 +471,14 @@ def blockade_grid(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.blockade_grid(live_history(spark, folder))
 
 
+def blockade_waves(spark: SparkSession, folder: str) -> DataFrame:
+    return waves.blockade_waves(live_history(spark, folder), LIVE_AS_OF)
+
+
+def daily_report_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.daily_count_revisions(live_history(spark, folder).checkpoint(), LIVE_AS_OF)
+
+
 # -- reports and exports ---------------------------------------------------------
 
 def daily_report(spark: SparkSession, folder: str) -> DataFrame:
