@@ -6,7 +6,7 @@ form one segment of text. Equal strings have equal smallest hashes, so that segm
 are grouped by them. A segment that occurs earlier as a whole is recognised by its
 hash. Segments that differ are searched for common strings with Burrows-Wheeler
 transforms: each shard of segments is sorted once, and the shards' transforms are merged
-by refining their interleaving one byte at a time, which also yields the intervals of
+by refining their interleaving a few bytes at a time, which also yields the intervals of
 suffixes that share a prefix.
 
 A line in very many texts gives as many different segments with one smallest hash. Such
@@ -29,9 +29,10 @@ from snaphist.llm.tables import stored
 from snaphist.llm.words import key_groups, mix, powers, text_blocks
 
 SEED_BYTES = 32
-SHARD_BYTES = 1 << 20
+#: Small enough for a merge of a few shards to stay in the processor's cache.
+SHARD_BYTES = 1 << 17
 #: Segments with one smallest hash that are compared in one piece.
-GROUP_BYTES = 4 * SHARD_BYTES
+GROUP_BYTES = 1 << 22
 END = 0xFF  # in no UTF-8 text
 
 
@@ -110,50 +111,73 @@ def split_segments(bodies: list[bytes], length: int, step: int) -> tuple[np.ndar
 
 
 def shard_transform(raw: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes of a circular text sorted by their first ``depth`` bytes at least, and the byte before each."""
+    """Suffixes of a circular text sorted by their first ``depth`` bytes at least, and the first 8 bytes of each."""
     n = len(raw)
-    rank = np.zeros(n, np.uint64)
+    heads = np.zeros(n, np.uint64)
     for k in range(8):
-        rank = rank << np.uint64(8) | np.roll(raw, -k).astype(np.uint64)
-    known = 8
+        heads = heads << np.uint64(8) | np.roll(raw, -k).astype(np.uint64)
+    rank, known = heads, 8
     while True:
         order = np.argsort(rank, kind="stable")
         ordered = rank[order]
         dense = np.empty(n, np.uint64)
         dense[order] = np.cumsum(np.concatenate([[0], ordered[1:] != ordered[:-1]])).astype(np.uint64)
         if known >= depth or dense[order[-1]] == n - 1:
-            return order, raw[order - 1]
+            return order, heads[order]
         rank = dense << np.uint64(32) | np.roll(dense, -known)
         known *= 2
 
 
+def strings_before(orders: list[np.ndarray], heads: np.ndarray, by_head: np.ndarray, width: int) -> np.ndarray:
+    """For the suffixes of each shard in order, the rank of the ``width`` bytes before each among all shards."""
+    ordered = heads[by_head] >> np.uint64(8 * (8 - width))
+    ranks = np.empty(len(heads), np.uint32)
+    ranks[by_head] = np.cumsum(np.concatenate([[0], ordered[1:] != ordered[:-1]]))
+    out, at = np.empty_like(ranks), 0
+    for order in orders:
+        n = len(order)
+        placed = np.empty(n, np.uint32)
+        placed[order] = ranks[at : at + n]
+        out[at : at + n] = placed[(order - width) % n]
+        at += n
+    return out
+
+
+def stable_order(ranks: np.ndarray) -> np.ndarray:
+    """Stable order of 32-bit numbers, by their lower half and then by their upper one: numpy sorts 16 bits in linear time."""
+    order = np.argsort(ranks.astype(np.uint16), kind="stable")
+    return order[np.argsort((ranks >> np.uint32(16)).astype(np.uint16)[order], kind="stable")]
+
+
 def merged_intervals(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes of all shards in order of their first ``depth`` bytes, and where a new prefix begins.
 
     A suffix is its place in the shards laid end to end. The interleaving starts shard
-    after shard; each round puts it in the order of one more byte, by moving every
-    entry to the place that the byte before its suffix gives it.
+    after shard; each round puts it in the order of up to 8 more bytes, by moving every
+    entry to the place that the bytes before its suffix give it.
     """
-    parts = [shard_transform(raw, depth) for raw in shards]
-    offsets = np.cumsum([0, *map(len, shards)])
-    places = np.concatenate([order + at for (order, _), at in zip(parts, offsets)])
-    before = [b for _, b in parts]
-    source = np.repeat(np.arange(len(shards), dtype=np.uint16), [len(s) for s in shards])
+    orders, heads = zip(*(shard_transform(raw, depth) for raw in shards))
+    sizes = [len(raw) for raw in shards]
+    places = np.concatenate([order + at for order, at in zip(orders, np.cumsum([0, *sizes]))])
+    heads = np.concatenate(heads)
+    by_head = np.argsort(heads, kind="stable")  # merges the shards, whose heads are sorted
+    source = np.repeat(np.arange(len(shards), dtype=np.uint16), sizes)
     starts = np.zeros(len(source), bool)  # of a group with equal prefixes
     starts[0] = True
-    merged = np.empty(len(source), np.uint8)
-    for _ in range(depth):
-        for k, b in enumerate(before):
-            merged[source == k] = b
-        order = np.argsort(merged, kind="stable")
-        group = np.cumsum(starts)[order]
-        source, byte = source[order], merged[order]
-        starts[1:] = (byte[1:] != byte[:-1]) | (group[1:] != group[:-1])
-        if starts.all():
-            break
+    before, done = None, 0
+    while done < depth and not starts.all():
+        width = (depth - done) % 8 or 8
+        if before is None or done < 8:
+            before = strings_before(orders, heads, by_head, width)
+        merged = np.empty_like(before)
+        merged[np.argsort(source, kind="stable")] = before
+        order = stable_order(merged)
+        group = np.cumsum(starts, dtype=np.uint32)[order]
+        source, merged = source[order], merged[order]
+        starts[1:] = (merged[1:] != merged[:-1]) | (group[1:] != group[:-1])
+        done += width
     out = np.empty(len(source), np.int64)
-    for k in range(len(shards)):
-        out[source == k] = places[offsets[k] : offsets[k + 1]]
+    out[np.argsort(source, kind="stable")] = places
     return out, starts
 
 

@@ -17,7 +17,7 @@ from snaphist.llm.language_id import LanguageModel, grams, identify_languages, l
 from snaphist.llm.line_dedup import remove_repeated_chunks
 from snaphist.llm.personal_data import emails, find_personal_data
 from snaphist.llm.quality import judge_quality
-from snaphist.llm.repeated_text import remove_repeated_text, segments_to_compare, text_segments
+from snaphist.llm.repeated_text import merged_intervals, remove_repeated_text, segments_to_compare, text_segments
 from snaphist.llm.similarity_join import near_duplicates, text_sets
 from snaphist.llm.url_filter import JUNK_RULES, SITE_RULES, judge_urls
 
@@ -56,6 +56,18 @@ def test_repeated_text_equals_brute_force(spark):
     assert {r[0]: tuple(r)[1:5] for r in remove_repeated_text(documents(spark, texts)).collect()} == without_repeats(texts)
 
 
+def test_merged_transforms_equal_sorted_suffixes():
+    rng = np.random.default_rng(1)
+    for _ in range(200):
+        shards = [np.append(rng.integers(97, 97 + rng.integers(1, 4), rng.integers(0, 60)), 255).astype(np.uint8) for _ in range(rng.integers(1, 5))]
+        depth = int(rng.integers(1, 40))
+        prefixes = [(s.tobytes() * (depth + 1))[i : i + depth] for s in shards for i in range(len(s))]
+        suffixes, starts = merged_intervals(shards, depth)
+        found = [prefixes[i] for i in suffixes]
+        assert sorted(suffixes) == list(range(len(prefixes))) and found == sorted(prefixes)
+        assert starts.tolist() == [True] + [a != b for a, b in zip(found, found[1:])]
+
+
 def test_a_line_in_many_texts_makes_no_large_group(spark):
     line, ends = prose(30, 14), [prose(400 + i, 12) for i in range(40)]
     texts = [f"{ends[i * 7 % 40]}\n{line}\n{ends[i % 23]}" for i in range(300)] + ["ab" * 90 + line + "ab" * (60 + i) for i in range(9)]
