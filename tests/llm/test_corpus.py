@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from snaphist.llm import packing, warc
 from snaphist.llm.decontamination import RADIUS, BlockIndex, contaminated
 from snaphist.llm.language_id import LanguageModel, grams, identify_languages, letters_of
-from snaphist.llm.line_dedup import remove_repeated_chunks
+from snaphist.llm.line_dedup import line_chunks, remove_repeated_chunks
 from snaphist.llm.personal_data import emails, find_personal_data
 from snaphist.llm.quality import judge_quality
 from snaphist.llm.repeated_text import merged_intervals, remove_repeated_text, segments_to_compare, text_segments
@@ -155,6 +155,23 @@ def test_short_passages_of_lines_are_removed_whole(spark):
     assert [r.text for r in remove_repeated_chunks(documents(spark, ["so\nso", "on\non\non\non"])).orderBy("doc_id").collect()] == ["so\nso", "on\non"]
 
 
+def test_borders_of_chunks_do_not_shift(spark):
+    lines = [prose(600 + i, 8) for i in range(60)]
+    texts = ["\n".join(lines), "\n".join(["new", *lines[:30], "new", "newer", *lines[30:]])]
+    rows = documents(spark, texts).select("doc_id", F.explode(line_chunks(F.col("text"), 2, 250)).alias("chunk")).collect()
+    starts = {i: {r.chunk["from"] for r in rows if r.doc_id == i} for i in (1, 2)}
+    moved = {i + 1 if i < 30 else i + 3 for i in starts[1]}
+    assert 20 < len(starts[1]) < 55
+    assert {i for i in moved ^ starts[2] if not (i < 3 or 28 < i < 35)} == set()
+
+
+def test_line_dedup_keeps_columns_of_any_name(spark):
+    passage = "\n".join(prose(i, 12) for i in range(40, 45))
+    docs = documents(spark, [passage, "a\n" + passage, None]).select("*", *[F.lit(i).alias(c) for i, c in enumerate(("_doc", "doc", "row", "runs", "part", "first", "n_chunks"))])
+    found = remove_repeated_chunks(docs).orderBy("doc_id").collect()
+    assert [(r.text, r["doc"], r["row"], r["first"]) for r in found] == [(t, 1, 2, 5) for t in (passage, "a", None)]
+
+
 def test_languages_on_held_out_documents(spark):
     rows = [(i, prose(i, 40, "abcde" if i % 2 else "vwxyz"), "one" if i % 2 else "two", None, None) for i in range(200)]
     rows += [(1000 + i, t, None, None, None) for i, t in enumerate(ODD)] + [(2000, "12 34", "one", None, None)]
