@@ -14,8 +14,9 @@ def line_chunks(text: Column, min_lines: int, long_chars: int) -> Column:
     The rolling hash covers the hashes of ``min_lines`` lines. A chunk begins where it is no larger
     than one line before or one line after, so that text put in front of a passage moves no
     border within it, and at most one line lies between chunks. Where the lines of a chunk have
-    ``long_chars`` characters together, it always begins. Lines without words don't count; those
-    that follow a chunk belong to it.
+    ``long_chars`` characters together, it always begins. A line that has so many by itself has borders
+    on both sides and is in no other chunk. Lines without words don't count; those that follow a
+    chunk belong to it.
 
     Gives an array of the first line (``from``), the line after the last (``to``), both with one
     more line taken in (``left``, ``right``), the hashes of those lines (``before``, ``after``), and
@@ -41,8 +42,9 @@ def line_chunks(text: Column, min_lines: int, long_chars: int) -> Column:
             )
 
         def begins(own: Column, i: Column) -> Column:
+            sizes = [F.get(worded, i + k)["size"] for k in range(min_lines)]
             least = F.coalesce(own <= F.get(hashes, i - 1), F.lit(True)) | F.coalesce(own <= F.get(hashes, i + 1), F.lit(True))
-            return least | (sum(F.get(worded, i + k)["size"] for k in range(min_lines)) >= long_chars)
+            return (F.array_max(F.array(*sizes)) < long_chars) & (least | (sum(sizes) >= long_chars))
 
         several = F.transform(hashes, lambda own, i: F.when(begins(own, i), chunk(i, min_lines)))
         single = F.transform(worded, lambda line, i: F.when(line["size"] >= long_chars, chunk(i, 1)))
