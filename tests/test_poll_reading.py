@@ -2,6 +2,8 @@
 
 import os
 
+
+from snaphist.operators import replay
 from snaphist.plans import queries as q
 from snaphist.sources.polls import BODIES_PER_TASK, read_polls
 
@@ -17,3 +19,14 @@ def test_tasks_keep_their_size(spark, scratch):
 def test_audits_do_not_parse_again(spark, data_dir):
     plan = q.feed_health(spark, str(data_dir / "sf0.001"))._jdf.queryExecution().toString()
     assert "from_json" not in plan
+
+
+def test_tasks_sort_the_listings_of_so_many_polls(spark, monkeypatch):
+    monkeypatch.setattr(replay, "POLLS_PER_TASK", 2)
+    count = 6 * spark.sparkContext.defaultParallelism
+    time = "timestamp_ntz'2024-01-01' + make_dt_interval(0, id) as polled_at"
+    polls = spark.range(count).selectExpr("1L as feed_id", time)
+    records = polls.selectExpr("*", "timestamp_ntz'2023-12-31' as started_at", "1D as latitude", "explode(array(1D, 2D, 2D)) as longitude")
+    listings = replay.poll_listings(records, polls)
+    assert listings.count() == 2 * count
+    assert listings.rdd.getNumPartitions() == count // 2
