@@ -5,7 +5,7 @@ import os
 
 from snaphist.operators import replay
 from snaphist.plans import queries as q
-from snaphist.sources.polls import BODIES_PER_TASK, read_polls
+from snaphist.sources.polls import BODIES_PER_TASK, read_polls, spread_for_parsing
 
 
 def test_tasks_keep_their_size(spark, scratch):
@@ -30,3 +30,11 @@ def test_tasks_sort_the_listings_of_so_many_polls(spark, monkeypatch):
     listings = replay.poll_listings(records, polls)
     assert listings.count() == 2 * count
     assert listings.rdd.getNumPartitions() == count // 2
+
+
+def test_bodies_are_neither_sorted_nor_gathered_to_spread_them(spark, scratch):
+    path = os.path.join(scratch, "polls.parquet")
+    spark.range(BODIES_PER_TASK * 201).selectExpr("id as poll_id", "'[]' as body").coalesce(1).write.parquet(path)
+    for polls in read_polls(spark, path), spread_for_parsing(spark.read.parquet(path)):
+        assert "hashpartitioning(poll_id" in polls._jdf.queryExecution().executedPlan().toString()
+    assert read_polls(spark, path).rdd.getNumPartitions() == 200
