@@ -2,10 +2,11 @@
 
 import os
 
+from pyspark.sql import functions as F
 
 from snaphist.operators import replay
 from snaphist.plans import queries as q
-from snaphist.sources.polls import BODIES_PER_TASK, read_polls, spread_for_parsing
+from snaphist.sources.polls import BODIES_PER_TASK, CHANGING_NUMBER, parse_bodies, read_polls, spread_for_parsing
 
 
 def test_tasks_keep_their_size(spark, scratch):
@@ -21,6 +22,16 @@ def test_audits_do_not_parse_again(spark, data_dir):
     assert "from_json" not in plan
 
 
+def test_numbers_keep_their_text(spark):
+    # Made-up bodies: a coordinate as a JSON number, in forms that Spark would write otherwise.
+    texts = ["-13.219852", "12.50", "0.0001", "-0.5", "1e2", "12345678.5", "7", "-0", "3.0", "1.123456789012345678"]
+    polls = spark.createDataFrame([(i, f'[{{"latitud_inicio_seccion" : {t} }}]') for i, t in enumerate(texts)], "poll_id long, body string")
+    rows = parse_bodies(polls.selectExpr("*", "200 as http_status")).orderBy("poll_id").collect()
+    assert [r.records[0].latitud_inicio_seccion for r in rows] == texts
+    as_parsed = polls.filter(~F.col("body").rlike(CHANGING_NUMBER)).orderBy("poll_id").collect()
+    assert [texts[r.poll_id] for r in as_parsed] == ["-13.219852", "3.0"]
+
+
 def test_tasks_sort_the_listings_of_so_many_polls(spark, monkeypatch):
     monkeypatch.setattr(replay, "POLLS_PER_TASK", 2)
     count = 6 * spark.sparkContext.defaultParallelism
