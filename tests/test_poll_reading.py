@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from snaphist.operators import replay
+from snaphist.plans import jobs
 from snaphist.plans import queries as q
 from snaphist.sources.polls import BODIES_PER_TASK, CHANGING_NUMBER, parse_bodies, read_polls, spread_for_parsing
 
@@ -32,6 +33,12 @@ def test_numbers_keep_their_text(spark):
     assert [texts[r.poll_id] for r in as_parsed] == ["-13.219852", "3.0"]
 
 
+def test_records_are_not_shuffled_to_find_redelivered_polls(spark, data_dir):
+    landed = jobs.land_polls(q.table(spark, str(data_dir / "odd"), "polls"))
+    records, _ = jobs.usable_records(landed)
+    assert "Exchange hashpartitioning" not in records._jdf.queryExecution().executedPlan().toString()
+
+
 def test_tasks_sort_the_listings_of_so_many_polls(spark, monkeypatch):
     monkeypatch.setattr(replay, "POLLS_PER_TASK", 2)
     count = 6 * spark.sparkContext.defaultParallelism
