@@ -1,12 +1,14 @@
 """Poll bodies are parsed once, in tasks that do not grow with the table."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
 from snaphist.operators import replay
 from snaphist.plans import jobs
 from snaphist.plans import queries as q
+from snaphist.schema import ATTRIBUTE_COLUMNS
 from snaphist.sources.polls import BODIES_PER_TASK, CHANGING_NUMBER, parse_bodies, read_polls, spread_for_parsing
 
 
@@ -50,6 +52,18 @@ def test_tasks_sort_the_listings_of_so_many_polls(spark, monkeypatch):
     assert listings.rdd.getNumPartitions() == count // 2
 
 
+def test_listings_are_dealt_out_once(spark, scratch):
+    time = "timestamp_ntz'2024-01-01' + make_dt_interval(0, id) as polled_at"
+    texts = [f"'' as {c}" for c in ATTRIBUTE_COLUMNS]
+    rows = spark.range(50).selectExpr("1L as feed_id", time, "0 as src_ord", "timestamp_ntz'2023-12-31' as started_at", "1D as latitude", "double(id % 7) as longitude", *texts)
+    rows.write.parquet(f"{scratch}/records")
+    records = spark.read.parquet(f"{scratch}/records")
+    history = replay.replay_history(records)
+    assert len(history.collect()) == 7
+    final = history._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(set(re.findall(r"REPARTITION_BY_NUM, \[plan_id=(\d+)", final))) == 1
+
+
 def test_bodies_are_neither_sorted_nor_gathered_to_spread_them(spark, scratch):
     path = os.path.join(scratch, "polls.parquet")
     spark.range(BODIES_PER_TASK * 201).selectExpr("id as poll_id", "'[]' as body").coalesce(1).write.parquet(path)
